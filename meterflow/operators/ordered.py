@@ -53,7 +53,7 @@ def reading_deltas(
     """Hours and volume change since the previous reading of the series (null for the first)."""
     wg = _in_group(keys, ties)
     rows = readings.withColumn("__k", F.row_number().over(wg)).withColumn("__prev_v", F.lag(F.col("volume_m3")).over(wg))
-    groups = readings.groupBy(*keys, "timestamp").agg(F.max_by(F.col("volume_m3"), F.struct(*ties)).alias("__last_v"))
+    groups = rows.groupBy(*keys, "timestamp").agg(F.max_by(F.col("volume_m3"), F.col("__k")).alias("__last_v"))
     wt = _across_groups(keys)
     carry = groups.select(
         *keys,
@@ -175,24 +175,20 @@ def flow_period_members(
     rows = readings.withColumn("__high", high).withColumn(
         "__seg", F.sum(F.when(high, 0).otherwise(1)).over(wg.rowsBetween(Window.unboundedPreceding, 0))
     )
-    groups = readings.groupBy(*keys, "timestamp").agg(F.max_by(high, F.struct(*ties)).alias("__ends_high"))
-    wt = _across_groups(keys)
-    group_links = groups.select(
-        *keys,
-        "timestamp",
-        F.lag("timestamp").over(wt).alias("__prev_ts"),
-        F.lag("__ends_high").over(wt).alias("__prev_ends_high"),
-    )
-    segments = rows.where("__high").groupBy(*keys, "timestamp", "__seg").agg(F.count(F.lit(1)).alias("__seg_n"))
-    linked = join_on(segments, group_links, [*keys, "timestamp"])
+    # Rows are already clustered by (series, timestamp), so this aggregate adds no
+    # shuffle. A low reading is counted with the segment that starts after it, so
+    # every segment index of a group has a row, empty segments included.
+    segments = rows.groupBy(*keys, "timestamp", "__seg").agg(F.count_if("__high").alias("__seg_n"))
+    ws = Window.partitionBy(*keys).orderBy("timestamp", "__seg")
+    prev_ts = F.lag("timestamp").over(ws)
+    prev_n = F.lag("__seg_n").over(ws)
     continues = (
         (F.col("__seg") == 0)
-        & F.coalesce(F.col("__prev_ends_high"), F.lit(False))
-        & F.coalesce(_hours_between(F.col("timestamp"), F.col("__prev_ts")) <= max_gap_hours, F.lit(False))
+        & F.coalesce(prev_n > 0, F.lit(False))
+        & F.coalesce(_hours_between(F.col("timestamp"), prev_ts) <= max_gap_hours, F.lit(False))
     )
-    ws = Window.partitionBy(*keys).orderBy("timestamp", "__seg")
-    chained = linked.withColumn(
-        "__run", F.sum(F.when(continues, 0).otherwise(1)).over(ws.rowsBetween(Window.unboundedPreceding, 0))
+    chained = segments.withColumn("__starts", F.when(continues, 0).otherwise(1)).withColumn(
+        "__run", F.sum("__starts").over(ws.rowsBetween(Window.unboundedPreceding, 0))
     )
     runs = (
         chained.groupBy(*keys, "__run")
@@ -200,7 +196,9 @@ def flow_period_members(
         .where(F.col("__run_n") >= min_readings)
     )
     periods = runs.withColumn("period_id", F.row_number().over(Window.partitionBy(*keys).orderBy("__run")))
-    segment_periods = join_on(chained.select(*keys, "timestamp", "__seg", "__run"), periods, [*keys, "__run"])
+    segment_periods = join_on(
+        chained.where(F.col("__seg_n") > 0).select(*keys, "timestamp", "__seg", "__run"), periods, [*keys, "__run"]
+    )
     members = join_on(
         rows.where("__high"),
         segment_periods.select(*keys, "timestamp", "__seg", F.col("period_id").cast("int")),

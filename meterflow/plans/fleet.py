@@ -24,17 +24,34 @@ from meterflow.operators import profiles as pr
 from meterflow.operators import readings as rd
 from meterflow.operators import risk as rk
 from meterflow.operators import stats as st
-from meterflow.session import new_run_folder
+from meterflow.session import checkpoint_root, new_run_folder
 from meterflow.sources import read_uplinks
 
 K = list(DEFAULT_KEYS)
 
 
-def fleet_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def decoded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly readings decoded from all uplinks (lazy; decoding needs no shuffle)."""
     return rd.hourly_readings(read_uplinks(spark, data_dir))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    The detectors read the readings several times (series statistics, joins
+    back, run detection); reading a stored copy is far cheaper than scanning
+    and decoding the uplinks again for each branch, and a lost executor only
+    costs a re-read of the stored files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def fleet_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings table every detector reads: decoded once and stored for the job."""
+    return stored(decoded_readings(spark, data_dir))
+
+
 def _written(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder of this run and return the stored table."""
     path = new_run_folder(spark, name)
@@ -47,7 +64,7 @@ def _written(spark: SparkSession, df: DataFrame, name: str, partition_by: str |
 
 def hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every uplink and store the readings table, partitioned by date."""
-    return _written(spark, fleet_readings(spark, data_dir), "readings", partition_by="date")
+    return _written(spark, decoded_readings(spark, data_dir), "readings", partition_by="date")
 
 
 def register_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
