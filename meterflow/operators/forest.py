@@ -35,7 +35,6 @@ from pyspark.sql import types as T
 
 from meterflow import DEFAULT_KEYS, UPLINK_TIES
 from meterflow.functions.series import join_on
-from meterflow.operators.features import standardize_features
 from meterflow.operators.readings import FOREST_MIN_READINGS
 
 # The grouped pandas functions below run on executors; shipping this module's
@@ -155,6 +154,24 @@ def mean_path_length(forest: dict, points: np.ndarray) -> np.ndarray:
     return leaf_path[node].mean(axis=0)
 
 
+def weighted_standardize(values: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted mean and population std per column (std 0 becomes 1, so such a column scales to 0)."""
+    n = weight.sum()
+    mean = (weight[:, None] * values).sum(axis=0) / n
+    std = np.sqrt((weight[:, None] * (values - mean) ** 2).sum(axis=0) / n)
+    return mean, np.where(std > 0, std, np.inf)
+
+
+def weighted_quantile(values: np.ndarray, weight: np.ndarray, q: float) -> float:
+    """Linearly interpolated quantile of ``values`` repeated ``weight`` times, at position (n - 1) * q."""
+    order = np.argsort(values, kind="stable")
+    v, cw = values[order], np.cumsum(weight[order])
+    pos = q * (cw[-1] - 1)
+    lo, hi = int(np.floor(pos)), int(np.ceil(pos))
+    at = lambda k: v[np.searchsorted(cw, k + 1, side="left")]
+    return float(at(lo) + (at(hi) - at(lo)) * (pos - lo))
+
+
 def isolation_scores(
     readings: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
@@ -165,84 +182,57 @@ def isolation_scores(
     seed: int = SEED,
     pool_size: int = POOL_SIZE,
 ) -> DataFrame:
-    """Readings of series with 10+ readings plus ``anomaly_score`` and ``is_anomaly``."""
-    keys = list(keys)
-    counts = readings.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= FOREST_MIN_READINGS)
-    eligible = join_on(readings, counts, keys)
-    feats = standardize_features(eligible, keys)
+    """Readings of series with 10+ readings plus ``anomaly_score`` and ``is_anomaly``.
 
+    Spark collapses the readings to weighted distinct points and draws the
+    sample pool (a per-series top-k of seeded hash keys); one grouped pandas
+    call per series then standardises, fits, scores the points and sets the
+    10th-percentile cut-off. Scores are joined back to the readings.
+    """
+    keys = list(keys)
+    raw = ["volume_m3", "hour", "day_of_week"]
+    points = readings.groupBy(*keys, *raw).agg(F.count(F.lit(1)).alias("__w"))
     sample_key = F.xxhash64(F.lit(seed), *[F.col(c) for c in keys], *[F.col(c) for c in ties])
     pool = (
-        feats.withColumn("__key", sample_key)
+        readings.withColumn("__key", sample_key)
         .withColumn("__rank", F.row_number().over(Window.partitionBy(*keys).orderBy("__key", *ties)))
         .where(F.col("__rank") <= pool_size)
-        .select(*keys, "__rank", *FEATURE_COLUMNS)
+        .select(*keys, "__rank", *[F.col(c).alias(f"__pool_{c}") for c in raw])
     )
     key_fields = [f for f in readings.schema.fields if f.name in keys]
-    forest_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("feature", T.ArrayType(T.IntegerType())),
-            T.StructField("threshold", T.ArrayType(T.DoubleType())),
-            T.StructField("left", T.ArrayType(T.IntegerType())),
-            T.StructField("right", T.ArrayType(T.IntegerType())),
-            T.StructField("leaf_path", T.ArrayType(T.DoubleType())),
-            T.StructField("sample_size", T.LongType()),
-        ]
-    )
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("__rank")
-        name = tuple(pdf.iloc[0][k] for k in keys)
-        rng = np.random.default_rng(series_seed(seed, name))
-        forest = grow_forest(pdf[list(FEATURE_COLUMNS)].to_numpy(dtype=float), rng, n_trees, max_samples)
-        row = {k: [v] for k, v in zip(keys, name)}
-        for field in ("feature", "threshold", "left", "right", "leaf_path"):
-            row[field] = [forest[field].tolist()]
-        row["sample_size"] = [forest["sample_size"]]
-        return pd.DataFrame(row)
-
-    forests = pool.groupBy(*keys).applyInPandas(fit, forest_schema)
-
-    points = feats.groupBy(*keys, "volume_m3", "hour", "day_of_week").agg(
-        F.count(F.lit(1)).alias("__w"), *[F.min(c).alias(c) for c in FEATURE_COLUMNS]
-    )
-    point_schema = T.StructType(
+    schema = T.StructType(
         key_fields
         + [
             T.StructField("volume_m3", T.DoubleType()),
             T.StructField("hour", T.IntegerType()),
             T.StructField("day_of_week", T.IntegerType()),
-            T.StructField("__w", T.LongType()),
-            T.StructField("__raw", T.DoubleType()),
+            T.StructField("anomaly_score", T.DoubleType()),
         ]
     )
 
-    def score(pts: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        if pts.empty or model.empty:
-            return pd.DataFrame(columns=point_schema.fieldNames())
-        m = model.iloc[0]
-        forest = {
-            "feature": np.asarray(m["feature"], dtype=np.int64),
-            "threshold": np.asarray(m["threshold"], dtype=float),
-            "left": np.asarray(m["left"], dtype=np.int64),
-            "right": np.asarray(m["right"], dtype=np.int64),
-            "leaf_path": np.asarray(m["leaf_path"], dtype=float),
-            "roots": np.arange(n_trees, dtype=np.int64),
-        }
-        depth = mean_path_length(forest, pts[list(FEATURE_COLUMNS)].to_numpy(dtype=float))
-        c = average_path_length(np.asarray([m["sample_size"]]))[0]
-        raw = -np.power(2.0, -depth / c) if c > 0 else np.full(len(pts), -0.5)
-        out = pts[[*keys, "volume_m3", "hour", "day_of_week", "__w"]].copy()
-        out["__raw"] = raw
+    def fit_and_score(pts: pd.DataFrame, drawn: pd.DataFrame) -> pd.DataFrame:
+        if pts.empty or pts["__w"].sum() < FOREST_MIN_READINGS:
+            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
+        weight = pts["__w"].to_numpy(dtype=float)
+        values = pts[raw].to_numpy(dtype=float)
+        mean, std = weighted_standardize(values, weight)
+        if drawn.empty:
+            drawn_values = np.repeat(values, pts["__w"].to_numpy(), axis=0)[:pool_size]
+        else:
+            drawn_values = drawn.sort_values("__rank")[[f"__pool_{c}" for c in raw]].to_numpy(dtype=float)
+        sample = (drawn_values - mean) / std
+        name = tuple(pts.iloc[0][k] for k in keys)
+        forest = grow_forest(sample, np.random.default_rng(series_seed(seed, name)), n_trees, max_samples)
+        depth = mean_path_length(forest, (values - mean) / std)
+        c = average_path_length(np.asarray([forest["sample_size"]]))[0]
+        raw_score = -np.power(2.0, -depth / c) if c > 0 else np.full(len(pts), -0.5)
+        cut = weighted_quantile(raw_score, weight, contamination)
+        out = pts[[*keys, *raw]].copy()
+        out["anomaly_score"] = raw_score - cut
         return out
 
-    scored = points.groupBy(*keys).cogroup(forests.groupBy(*keys)).applyInPandas(score, point_schema)
-    cut = scored.groupBy(*keys).agg(F.percentile("__raw", contamination, F.col("__w")).alias("__cut"))
-    point_scores = join_on(scored, cut, keys).select(
-        *keys, "volume_m3", "hour", "day_of_week", (F.col("__raw") - F.col("__cut")).alias("anomaly_score")
-    )
-    out = join_on(eligible.drop("__n"), point_scores, [*keys, "volume_m3", "hour", "day_of_week"])
+    scored = points.groupBy(*keys).cogroup(pool.groupBy(*keys)).applyInPandas(fit_and_score, schema)
+    out = join_on(readings, scored, [*keys, *raw])
     return out.withColumn("is_anomaly", F.col("anomaly_score") < 0)
 
 
