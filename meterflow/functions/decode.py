@@ -9,7 +9,7 @@ built-in expressions, so decoding stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2})?$"
@@ -31,15 +31,34 @@ def _strip(text: Column) -> Column:
     return F.trim(text, F.lit(WHITESPACE))
 
 
+def _char(text: Column, at: int) -> Column:
+    return F.substring(text, at, 1)
+
+
 def clock_instant(clock: Column) -> Column:
     """The instant of a clock text ``YYYY-MM-DD HH:MM:SS[+HH:MM]``; null for anything else.
 
-    The strict parser rejects impossible dates and malformed text; checking the
-    length first keeps other shapes (such as a short offset) out.
+    The fixed shape (length and separator positions) is checked first; the cast
+    then parses the digits and rejects impossible dates, times and offsets. A
+    clock without offset is UTC.
     """
     n = F.length(clock)
-    with_offset = F.when(n == 19, F.concat(clock, F.lit("+00:00"))).when(n == 25, clock)
-    return F.try_to_timestamp(with_offset, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    shape = (
+        (_char(clock, 5) == "-")
+        & (_char(clock, 8) == "-")
+        & (_char(clock, 11) == " ")
+        & (_char(clock, 14) == ":")
+        & (_char(clock, 17) == ":")
+        & ((n == 19) | ((n == 25) & _char(clock, 20).isin("+", "-") & (_char(clock, 23) == ":")))
+    )
+    with_offset = F.when(n == 19, F.concat(clock, F.lit("+00:00"))).otherwise(clock)
+    return F.when(shape & _only_digits_elsewhere(clock, n), with_offset.try_cast("timestamp"))
+
+
+def _only_digits_elsewhere(clock: Column, n: Column) -> Column:
+    """All characters other than the separators are digits."""
+    rest = F.translate(clock, "0123456789", "")
+    return F.when(n == 19, rest == F.lit("-- ::")).otherwise((rest == F.lit("-- ::+:")) | (rest == F.lit("-- ::-:")))
 
 
 def wall_fields(clock: Column) -> dict[str, Column]:
@@ -52,28 +71,70 @@ def wall_fields(clock: Column) -> dict[str, Column]:
     }
 
 
+MAX_DOUBLE = 1.7976931348623157e308
+
+
+def parse_number(volume_text: Column) -> Column:
+    """A finite decimal number, or null (``nan``, ``inf``, ``1d``, ``1.2.3`` and overflow are rejected)."""
+    number = F.when(volume_text.rlike(NUMBER_PATTERN), volume_text.try_cast("double"))
+    return number
+
+
+def parse_stages(entries: DataFrame, entry: str = "entry") -> DataFrame:
+    """Add the decode of register entry column ``entry`` in stages.
+
+    Adds ``clock`` (trimmed text before the first ``=>``), ``timestamp`` (the
+    instant), ``volume_m3`` and ``reason`` (null when the entry decodes, else
+    ``no_separator``, ``bad_time`` or ``bad_volume``; a null entry has no
+    separator). Each stage is its own projection, so every parse runs once per
+    entry: nested conditionals over one big expression would repeat it.
+    """
+    e = F.col(entry)
+    staged = entries.withColumn("__sep", F.coalesce(F.instr(e, SEPARATOR), F.lit(0)))
+    sep = F.col("__sep")
+    staged = staged.withColumns(
+        {
+            "clock": F.when(sep > 0, _strip(F.substring(e, F.lit(1), sep - 1))),
+            "__vtext": F.when(
+                sep > 0,
+                _strip(F.replace(F.replace(_strip(F.substring(e, sep + 2, 1 << 30)), F.lit(" m3"), F.lit("")), F.lit('"'), F.lit(""))),
+            ),
+        }
+    )
+    staged = staged.withColumns(
+        {"timestamp": clock_instant(F.col("clock")), "__number": parse_number(F.col("__vtext"))}
+    )
+    staged = staged.withColumn(
+        "volume_m3", F.when(F.abs(F.col("__number")) <= F.lit(MAX_DOUBLE), F.col("__number"))
+    )
+    reason = (
+        F.when(sep == 0, F.lit("no_separator"))
+        .when(F.col("timestamp").isNull(), F.lit("bad_time"))
+        .when(F.col("volume_m3").isNull(), F.lit("bad_volume"))
+    )
+    return staged.withColumn("reason", reason).drop("__sep", "__vtext", "__number")
+
+
 def parse_entry(entry: Column) -> Column:
-    """Decode one register entry of the array form into a struct.
+    """Decode one register entry into a struct (for use inside array functions).
 
-    Fields: ``clock`` (trimmed text before the first ``=>``), ``timestamp`` (the
-    instant), ``volume_m3`` and ``reason``: null when the entry decodes, else
-    ``no_separator``, ``bad_time`` or ``bad_volume``. A null entry has no separator.
+    Same rules as ``parse_stages``; prefer that on exploded entries, where each
+    parse then runs once.
     """
-    sep_at = F.instr(entry, SEPARATOR)
-    has_sep = F.coalesce(sep_at > 0, F.lit(False))
+    sep_at = F.coalesce(F.instr(entry, SEPARATOR), F.lit(0))
     clock = _strip(F.substring(entry, F.lit(1), sep_at - 1))
     raw_volume = F.substring(entry, sep_at + 2, 1 << 30)
     volume_text = _strip(F.replace(F.replace(_strip(raw_volume), F.lit(" m3"), F.lit("")), F.lit('"'), F.lit("")))
     instant = clock_instant(clock)
-    number = F.when(volume_text.rlike(NUMBER_PATTERN), volume_text.try_cast("double"))
-    finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) < F.lit(float("inf")))
+    number = parse_number(volume_text)
+    finite = F.abs(number) <= F.lit(MAX_DOUBLE)
     reason = (
-        F.when(~has_sep, F.lit("no_separator"))
+        F.when(sep_at == 0, F.lit("no_separator"))
         .when(instant.isNull(), F.lit("bad_time"))
-        .when(~finite, F.lit("bad_volume"))
+        .when(~F.coalesce(finite, F.lit(False)), F.lit("bad_volume"))
     )
     return F.struct(
-        F.when(has_sep, clock).alias("clock"),
+        F.when(sep_at > 0, clock).alias("clock"),
         F.when(reason.isNull(), instant).alias("timestamp"),
         F.when(reason.isNull(), number).alias("volume_m3"),
         reason.alias("reason"),

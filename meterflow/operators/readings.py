@@ -15,6 +15,7 @@ from meterflow import DEFAULT_KEYS
 from meterflow.functions.decode import (
     export_message_time,
     parse_entry,
+    parse_stages,
     quoted_entries,
     quoted_instant,
     quoted_volume,
@@ -35,70 +36,94 @@ READING_COLUMNS = [
 
 
 def register_entries(uplinks: DataFrame) -> DataFrame:
-    """Every element of every register list with its decode result (null/empty lists give nothing)."""
+    """Every element of every register list with its decode (null or empty lists give nothing)."""
     exploded = uplinks.select(
         "uplink_id",
         "device_name",
         "message_date",
         F.posexplode("message_volume_registers").alias("pos", "entry"),
     )
-    return exploded.withColumn("parsed", parse_entry(F.col("entry")))
+    return parse_stages(exploded)
+
+
+def _keep_where(entries: DataFrame, condition, columns: list) -> DataFrame:
+    """Rows of ``entries`` meeting ``condition``, projected to ``columns``.
+
+    Written as an explode of a zero- or one-element array rather than a filter:
+    a filter would be pushed below the staged decode and repeat every parse.
+    """
+    fields = [c.alias(n) for n, c in columns]
+    kept = entries.select(F.explode(F.when(condition, F.array(F.struct(*fields))).otherwise(F.array())).alias("__row"))
+    return kept.select(*[F.col(f"__row.{n}").alias(n) for n, _ in columns])
 
 
 def hourly_readings(uplinks: DataFrame) -> DataFrame:
     """One reading per decodable register entry; repeats of hours and messages all stay."""
-    entries = register_entries(uplinks).where(F.col("parsed.reason").isNull())
-    wall = wall_fields(F.col("parsed.clock"))
-    return entries.select(
-        "uplink_id",
-        F.col("pos").cast("int").alias("pos"),
-        "device_name",
-        "message_date",
-        F.col("parsed.timestamp").alias("timestamp"),
-        F.col("parsed.volume_m3").alias("volume_m3"),
-        wall["hour"].alias("hour"),
-        wall["day_of_week"].alias("day_of_week"),
-        wall["date"].alias("date"),
-    )
+    entries = register_entries(uplinks)
+    wall = wall_fields(F.col("clock"))
+    columns = [
+        ("uplink_id", F.col("uplink_id")),
+        ("pos", F.col("pos").cast("int")),
+        ("device_name", F.col("device_name")),
+        ("message_date", F.col("message_date")),
+        ("timestamp", F.col("timestamp")),
+        ("volume_m3", F.col("volume_m3")),
+        ("hour", wall["hour"]),
+        ("day_of_week", wall["day_of_week"]),
+        ("date", wall["date"]),
+    ]
+    return _keep_where(entries, F.col("reason").isNull(), columns)
 
 
 def register_decode_rejects(uplinks: DataFrame) -> DataFrame:
     """Register entries that do not decode, with the reason, for tracing bad firmware."""
-    return (
-        register_entries(uplinks)
-        .where(F.col("parsed.reason").isNotNull())
-        .select(
-            "uplink_id",
-            F.col("pos").cast("int").alias("pos"),
-            "device_name",
-            "entry",
-            F.col("parsed.reason").alias("reason"),
-        )
-    )
+    columns = [
+        ("uplink_id", F.col("uplink_id")),
+        ("pos", F.col("pos").cast("int")),
+        ("device_name", F.col("device_name")),
+        ("entry", F.col("entry")),
+        ("reason", F.col("reason")),
+    ]
+    return _keep_where(register_entries(uplinks), F.col("reason").isNotNull(), columns)
 
 
 def uplink_quality(uplinks: DataFrame) -> DataFrame:
     """Per message: registers carried, decoded and rejected, and the time range covered.
 
-    Computed with array functions on each row, so it needs no explode and no shuffle.
+    Entries are exploded (keeping messages without registers) and decoded in
+    stages, then counted per message; a message's rows sit in one partition, so
+    partial aggregation reduces them to one row before the shuffle.
     """
-    regs = F.col("message_volume_registers")
-    decoded = F.filter(F.transform(regs, lambda e: parse_entry(e)), lambda p: p["reason"].isNull())
-    instants = F.transform(decoded, lambda p: p["timestamp"])
-    entries = F.coalesce(F.size(regs), F.lit(0))
-    n_decoded = F.coalesce(F.size(decoded), F.lit(0))
-    last = F.array_max(instants)
-    return uplinks.select(
+    exploded = uplinks.select(
+        "uplink_id",
+        "device_name",
+        "message_date",
+        F.col("message_volume_registers").isNotNull().alias("has_registers"),
+        F.posexplode_outer("message_volume_registers").alias("pos", "entry"),
+    )
+    parsed = parse_stages(exploded)
+    is_entry = F.col("pos").isNotNull()
+    ok = is_entry & F.col("reason").isNull()
+    per_message = parsed.groupBy("uplink_id").agg(
+        F.first("device_name").alias("device_name"),
+        F.first("message_date").alias("message_date"),
+        F.first("has_registers").alias("has_registers"),
+        F.count_if(is_entry).alias("entries"),
+        F.count_if(ok).alias("decoded"),
+        F.min(F.when(ok, F.col("timestamp"))).alias("first_reading"),
+        F.max(F.when(ok, F.col("timestamp"))).alias("last_reading"),
+    )
+    return per_message.select(
         "uplink_id",
         "device_name",
         "message_date",
-        regs.isNotNull().alias("has_registers"),
-        entries.cast("int").alias("entries"),
-        n_decoded.cast("int").alias("decoded"),
-        (entries - n_decoded).cast("int").alias("rejected"),
-        F.array_min(instants).alias("first_reading"),
-        last.alias("last_reading"),
-        ((F.unix_micros("message_date") - F.unix_micros(last)) / F.lit(3.6e9)).alias("delay_hours"),
+        "has_registers",
+        F.col("entries").cast("int").alias("entries"),
+        F.col("decoded").cast("int").alias("decoded"),
+        (F.col("entries") - F.col("decoded")).cast("int").alias("rejected"),
+        "first_reading",
+        "last_reading",
+        ((F.unix_micros("message_date") - F.unix_micros("last_reading")) / F.lit(3.6e9)).alias("delay_hours"),
     )
 
 
