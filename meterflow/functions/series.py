@@ -33,3 +33,19 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def series_list(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series with readings, and its reading count."""
     return readings.groupBy(*keys).agg(F.count(F.lit(1)).alias("readings"))
+
+
+def keep_where(df: DataFrame, condition, columns: Sequence | None = None) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns`` (``(name, column)`` pairs).
+
+    Written as an explode of a zero- or one-element array rather than a filter.
+    The optimizer pushes a filter below the projections that compute its
+    inputs and repeats their expressions there; for costly expressions (a
+    staged decode, array aggregates) that doubles the work, while a generator
+    consumes the computed columns as they are.
+    """
+    if columns is None:
+        columns = [(c, F.col(c)) for c in df.columns]
+    fields = [c.alias(n) for n, c in columns]
+    kept = df.select(F.explode(F.when(condition, F.array(F.struct(*fields))).otherwise(F.array())).alias("__row"))
+    return kept.select(*[F.col(f"__row.{n}").alias(n) for n, _ in columns])

@@ -88,7 +88,9 @@ def grow_forest(x: np.ndarray, rng: np.random.Generator, n_trees: int = N_TREES,
         frontier = frontier[sizes[frontier] > 1]
         if frontier.size == 0:
             break
-        active = np.isin(entry_node, frontier)
+        in_frontier = np.zeros(feature.size, dtype=bool)
+        in_frontier[frontier] = True
+        active = in_frontier[entry_node]
         order = np.argsort(entry_node[active], kind="stable")
         a_node = entry_node[active][order]
         a_x = x[entry_row[active][order]]
@@ -113,7 +115,9 @@ def grow_forest(x: np.ndarray, rng: np.random.Generator, n_trees: int = N_TREES,
         feature[split_nodes] = chosen[can_split]
         threshold[split_nodes] = thr[can_split]
         left[split_nodes] = left_ids
-        moving = np.isin(entry_node, split_nodes)
+        is_split = np.zeros(feature.size, dtype=bool)
+        is_split[split_nodes] = True
+        moving = is_split[entry_node]
         moved_nodes = entry_node[moving]
         go_left = x[entry_row[moving], feature[moved_nodes]] <= threshold[moved_nodes]
         entry_node = entry_node.copy()

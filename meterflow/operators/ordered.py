@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow import DEFAULT_KEYS, UPLINK_TIES
-from meterflow.functions.series import join_on
+from meterflow.functions.series import join_on, keep_where
 from meterflow.functions.thresholds import exceeds
 
 
@@ -149,7 +149,7 @@ def rolling_spikes(
     """
     stats = rolling_stats(readings, keys, ties, window)
     bound = F.col("rolling_mean") + F.lit(sigmas) * F.col("rolling_std")
-    return stats.where(F.col("rolling_std").isNotNull() & exceeds(F.col("volume_m3"), bound))
+    return keep_where(stats, F.col("rolling_std").isNotNull() & exceeds(F.col("volume_m3"), bound))
 
 
 def flow_period_members(

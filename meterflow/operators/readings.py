@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import DEFAULT_KEYS
+from meterflow.functions.series import keep_where
 from meterflow.functions.decode import (
     export_message_time,
     parse_entry,
@@ -46,17 +47,6 @@ def register_entries(uplinks: DataFrame) -> DataFrame:
     return parse_stages(exploded)
 
 
-def _keep_where(entries: DataFrame, condition, columns: list) -> DataFrame:
-    """Rows of ``entries`` meeting ``condition``, projected to ``columns``.
-
-    Written as an explode of a zero- or one-element array rather than a filter:
-    a filter would be pushed below the staged decode and repeat every parse.
-    """
-    fields = [c.alias(n) for n, c in columns]
-    kept = entries.select(F.explode(F.when(condition, F.array(F.struct(*fields))).otherwise(F.array())).alias("__row"))
-    return kept.select(*[F.col(f"__row.{n}").alias(n) for n, _ in columns])
-
-
 def hourly_readings(uplinks: DataFrame) -> DataFrame:
     """One reading per decodable register entry; repeats of hours and messages all stay."""
     entries = register_entries(uplinks)
@@ -72,7 +62,7 @@ def hourly_readings(uplinks: DataFrame) -> DataFrame:
         ("day_of_week", wall["day_of_week"]),
         ("date", wall["date"]),
     ]
-    return _keep_where(entries, F.col("reason").isNull(), columns)
+    return keep_where(entries, F.col("reason").isNull(), columns)
 
 
 def register_decode_rejects(uplinks: DataFrame) -> DataFrame:
@@ -84,7 +74,7 @@ def register_decode_rejects(uplinks: DataFrame) -> DataFrame:
         ("entry", F.col("entry")),
         ("reason", F.col("reason")),
     ]
-    return _keep_where(register_entries(uplinks), F.col("reason").isNotNull(), columns)
+    return keep_where(register_entries(uplinks), F.col("reason").isNotNull(), columns)
 
 
 def uplink_quality(uplinks: DataFrame) -> DataFrame:

@@ -55,6 +55,9 @@ def fleet_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _written(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder of this run and return the stored table."""
     path = new_run_folder(spark, name)
+    if partition_by:
+        # Adaptive execution sizes the write tasks: small dates merge, a hot date splits.
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
