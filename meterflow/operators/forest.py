@@ -201,7 +201,11 @@ def isolation_scores(
         readings.withColumn("__key", sample_key)
         .withColumn("__rank", F.row_number().over(Window.partitionBy(*keys).orderBy("__key", *ties)))
         .where(F.col("__rank") <= pool_size)
-        .select(*keys, "__rank", *[F.col(c).alias(f"__pool_{c}") for c in raw])
+        .select(
+            *[F.col(k).alias(f"__pool_key_{i}") for i, k in enumerate(keys)],
+            "__rank",
+            *[F.col(c).alias(f"__pool_{c}") for c in raw],
+        )
     )
     key_fields = [f for f in readings.schema.fields if f.name in keys]
     schema = T.StructType(
@@ -235,7 +239,9 @@ def isolation_scores(
         out["anomaly_score"] = raw_score - cut
         return out
 
-    scored = points.groupBy(*keys).cogroup(pool.groupBy(*keys)).applyInPandas(fit_and_score, schema)
+    # Cogroup matches keys by position; fresh names keep the two sides' keys apart.
+    pool_keys = [f"__pool_key_{i}" for i in range(len(keys))]
+    scored = points.groupBy(*keys).cogroup(pool.groupBy(*pool_keys)).applyInPandas(fit_and_score, schema)
     out = join_on(readings, scored, [*keys, *raw])
     return out.withColumn("is_anomaly", F.col("anomaly_score") < 0)
 

@@ -115,3 +115,12 @@ def test_night_events_match_night_flow_rows(spark, small_dir):
         "night_leak_events", F.coalesce("count", F.lit(0)).alias("n")
     )
     assert joined.where("night_leak_events != n").count() == 0
+
+
+def test_report_backfill_and_check_details_run(spark, small_dir):
+    backfill = windows.nightly_report_backfill(spark, small_dir, write=False)
+    assert backfill.columns[:2] == ["run_id", "device_name"]
+    assert backfill.groupBy("run_id", "device_name", "timestamp", "volume_m3").count().where("count > 1").count() == 0
+    details = windows.device_leak_check_details(spark, small_dir)
+    assert "method7_dbscan" in details.columns
+    assert details.count() == spark.read.parquet(table_path(small_dir, "check_requests")).count()
