@@ -46,6 +46,7 @@ MAX_SAMPLES = 256
 CONTAMINATION = 0.1
 SEED = 42
 POOL_SIZE = 4096
+POOL_OVERSAMPLE = 1.5
 EULER_GAMMA = 0.5772156649015329
 FEATURE_COLUMNS = ("volume_z", "hour_z", "weekday_z")
 
@@ -196,10 +197,18 @@ def isolation_scores(
     keys = list(keys)
     raw = ["volume_m3", "hour", "day_of_week"]
     points = readings.groupBy(*keys, *raw).agg(F.count(F.lit(1)).alias("__w"))
-    sample_key = F.xxhash64(F.lit(seed), *[F.col(c) for c in keys], *[F.col(c) for c in ties])
+    # Seeded uniform key in [0, 1) per reading. Keeping keys below 1.5 * pool / n
+    # first bounds what reaches the per-series top-k to about 1.5 pools, however
+    # large the series; the survivors are still a uniform sample.
+    uniform = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in keys], *[F.col(c) for c in ties]), F.lit(2**53)) / float(
+        2**53
+    )
+    counts = readings.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    thinned = join_on(readings, counts, keys).withColumn("__key", uniform).where(
+        F.col("__key") < F.least(F.lit(1.0), F.lit(POOL_OVERSAMPLE * pool_size) / F.col("__n"))
+    )
     pool = (
-        readings.withColumn("__key", sample_key)
-        .withColumn("__rank", F.row_number().over(Window.partitionBy(*keys).orderBy("__key", *ties)))
+        thinned.withColumn("__rank", F.row_number().over(Window.partitionBy(*keys).orderBy("__key", *ties)))
         .where(F.col("__rank") <= pool_size)
         .select(
             *[F.col(k).alias(f"__pool_key_{i}") for i, k in enumerate(keys)],
