@@ -26,7 +26,7 @@ UPLINK_FILTERS = {
 POOLED = {"pooled_nightly_verdict"}
 """Queries that score all meters as one series."""
 
-STANDALONE = {"lookback_uplinks", "export_readings"}
+STANDALONE = {"lookback_uplinks", "export_readings", "typed_exports"}
 """Statements that read the raw tables directly."""
 
 NEEDS_FLOW = {"flow_periods", "flow_totals", "fleet_leak_verdict", "fleet_risk_assessment",

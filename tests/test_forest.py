@@ -46,6 +46,7 @@ def test_weighted_quantile_matches_repeated_values():
 
 
 def test_scores_flag_a_tenth_and_ignore_layout(spark):
+    # Volumes are random, made up for the test; one planted burst.
     rng = np.random.default_rng(5)
     volumes = np.round(rng.exponential(0.01, 168), 3)
     volumes[50] = 2.5
