@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow import DEFAULT_KEYS, EXPORT_TIES
 from meterflow.operators import readings as rd
 from meterflow.operators import risk as rk
-from meterflow.plans.fleet import INDICATOR_COLUMNS, VERDICT_COLUMNS, indicators_of
+from meterflow.plans.fleet import INDICATOR_COLUMNS, VERDICT_COLUMNS, indicators_of, stored
 from meterflow.sources import read_export_csv, read_register_exports
 
 K = list(DEFAULT_KEYS)
@@ -31,7 +31,7 @@ def export_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyse_export(exports: DataFrame) -> DataFrame:
     """Verdict and report risk level of every meter in an export (with ``row_pos``)."""
-    inputs = rk.verdict_inputs(rd.export_readings(exports), K, EXPORT_TIES)
+    inputs = rk.verdict_inputs(stored(rd.export_readings(exports)), K, EXPORT_TIES)
     scored = rk.risk_assessment(rk.score_verdict(inputs, K), K)
     return scored.select(*K, *VERDICT_COLUMNS, "report_score", "risk_level")
 
@@ -48,5 +48,5 @@ def export_csv_leak_analysis(spark: SparkSession, csv_path: str) -> DataFrame:
 
 def export_leak_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leak indicator report computed from the text export."""
-    readings = rd.export_readings(read_register_exports(spark, data_dir))
+    readings = stored(rd.export_readings(read_register_exports(spark, data_dir)))
     return indicators_of(readings, K, EXPORT_TIES).select(*INDICATOR_COLUMNS)
