@@ -9,23 +9,18 @@ from pyspark.sql import functions as F
 
 from meterflow import DEFAULT_KEYS, UPLINK_TIES
 from meterflow.functions.series import join_on, series_list
-from meterflow.operators.ordered import flow_period_members
+from meterflow.operators.ordered import flow_period_summaries
 
 
 
 def flow_periods(
     readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, ties: Sequence[str] = UPLINK_TIES, **params
 ) -> DataFrame:
-    """Start, end, length in readings (not hours), volume, mean and peak of each period."""
-    members = flow_period_members(readings, keys, ties, **params)
-    return members.groupBy(*keys, "period_id").agg(
-        F.min("timestamp").alias("start_time"),
-        F.max("timestamp").alias("end_time"),
-        F.count(F.lit(1)).alias("duration_hours"),
-        F.sum(F.col("volume_m3")).alias("total_volume"),
-        F.avg(F.col("volume_m3")).alias("avg_volume_per_hour"),
-        F.max(F.col("volume_m3")).alias("max_volume"),
-    )
+    """Start, end, length in readings (not hours), volume, mean and peak of each period.
+
+    Summarised from per-segment sums and peaks, without joining back to the rows.
+    """
+    return flow_period_summaries(readings, keys, ties, **params).drop("__run")
 
 
 def summarize_periods(periods: DataFrame, series: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -152,23 +152,20 @@ def rolling_spikes(
     return keep_where(stats, F.col("rolling_std").isNotNull() & exceeds(F.col("volume_m3"), bound))
 
 
-def flow_period_members(
+def flow_segments(
     readings: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
     ties: Sequence[str] = UPLINK_TIES,
     threshold: float = FLOW_THRESHOLD,
     max_gap_hours: float = FLOW_MAX_GAP_HOURS,
-    min_readings: int = FLOW_MIN_READINGS,
-) -> DataFrame:
-    """Readings in periods of continuous flow, with ``period_id`` 1, 2, ... per series.
-
-    A run is a maximal sequence of readings above ``threshold`` each at most
-    ``max_gap_hours`` after the previous; a low reading or a longer gap ends it.
-    Runs of at least ``min_readings`` readings are periods, an open one included.
-
-    Within a timestamp group the low readings cut the rows into segments; a
-    group's first segment continues the previous group's last segment when that
-    group ended high and lies within the gap. Segments, not rows, are chained.
+) -> tuple[DataFrame, DataFrame]:
+    """Rows tagged with their segment, and the segments chained into runs.
+
+    Within a timestamp group the low readings cut the rows into segments
+    (``__seg`` counts the lows up to a row); a group's first segment continues
+    the previous group's last segment when that one holds high readings and
+    lies within the gap. The segment table carries each segment's high count,
+    volume sum and peak, so periods can be summarised without the rows.
     """
     high = F.col("volume_m3") > F.lit(threshold)
     wg = _in_group(keys, ties)
@@ -178,7 +175,10 @@ def flow_period_members(
     # Rows are already clustered by (series, timestamp), so this aggregate adds no
     # shuffle. A low reading is counted with the segment that starts after it, so
     # every segment index of a group has a row, empty segments included.
-    segments = rows.groupBy(*keys, "timestamp", "__seg").agg(F.count_if("__high").alias("__seg_n"))
+    hv = F.when(F.col("__high"), F.col("volume_m3"))
+    segments = rows.groupBy(*keys, "timestamp", "__seg").agg(
+        F.count_if("__high").alias("__seg_n"), F.sum(hv).alias("__seg_sum"), F.max(hv).alias("__seg_max")
+    )
     ws = Window.partitionBy(*keys).orderBy("timestamp", "__seg")
     prev_ts = F.lag("timestamp").over(ws)
     prev_n = F.lag("__seg_n").over(ws)
@@ -190,6 +190,62 @@ def flow_period_members(
     chained = segments.withColumn("__starts", F.when(continues, 0).otherwise(1)).withColumn(
         "__run", F.sum("__starts").over(ws.rowsBetween(Window.unboundedPreceding, 0))
     )
+    return rows, chained
+
+
+def flow_period_summaries(
+    readings: DataFrame,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    ties: Sequence[str] = UPLINK_TIES,
+    threshold: float = FLOW_THRESHOLD,
+    max_gap_hours: float = FLOW_MAX_GAP_HOURS,
+    min_readings: int = FLOW_MIN_READINGS,
+) -> DataFrame:
+    """One row per period: ``period_id``, start, end, readings, volume and peak, from segments alone."""
+    _, chained = flow_segments(readings, keys, ties, threshold, max_gap_hours)
+    has_high = F.col("__seg_n") > 0
+    runs = (
+        chained.groupBy(*keys, "__run")
+        .agg(
+            F.min(F.when(has_high, F.col("timestamp"))).alias("start_time"),
+            F.max(F.when(has_high, F.col("timestamp"))).alias("end_time"),
+            F.sum("__seg_n").alias("duration_hours"),
+            F.sum("__seg_sum").alias("total_volume"),
+            F.max("__seg_max").alias("max_volume"),
+        )
+        .where(F.col("duration_hours") >= min_readings)
+    )
+    numbered = runs.withColumn("period_id", F.row_number().over(Window.partitionBy(*keys).orderBy("__run")).cast("int"))
+    return numbered.select(
+        *keys,
+        "period_id",
+        "start_time",
+        "end_time",
+        F.col("duration_hours").cast("bigint").alias("duration_hours"),
+        "total_volume",
+        (F.col("total_volume") / F.col("duration_hours")).alias("avg_volume_per_hour"),
+        "max_volume",
+        "__run",
+    )
+
+
+def flow_period_members(
+    readings: DataFrame,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    ties: Sequence[str] = UPLINK_TIES,
+    threshold: float = FLOW_THRESHOLD,
+    max_gap_hours: float = FLOW_MAX_GAP_HOURS,
+    min_readings: int = FLOW_MIN_READINGS,
+) -> DataFrame:
+    """Readings in periods of continuous flow, with ``period_id`` 1, 2, ... per series.
+
+    A run is a maximal sequence of readings above ``threshold`` each at most
+    ``max_gap_hours`` after the previous; a low reading or a longer gap ends it.
+    Runs of at least ``min_readings`` readings are periods, an open one included.
+    Segments, not rows, are chained (see ``flow_segments``); member rows are
+    found by joining back on their segment.
+    """
+    rows, chained = flow_segments(readings, keys, ties, threshold, max_gap_hours)
     runs = (
         chained.groupBy(*keys, "__run")
         .agg(F.sum("__seg_n").alias("__run_n"))
