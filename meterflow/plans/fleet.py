@@ -352,3 +352,44 @@ def volume_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.hourly_box_stats(fleet_readings(spark, data_dir), K)
+
+
+def analyze(readings: DataFrame, keys=K, ties=UPLINK_TIES) -> dict[str, DataFrame]:
+    """All detectors and reports over one readings table, as named lazy DataFrames.
+
+    The readings are stored once and every result reads that copy. Fails when
+    the readings are empty, since there is nothing to analyse.
+    """
+    if readings.isEmpty():
+        raise ValueError("no readings decoded: nothing to analyse")
+    r = stored(readings)
+    forest_scores = fo.isolation_scores(r, keys, ties)
+    labels = db.dbscan_labels(r, keys, ties)
+    inputs = rk.verdict_inputs(r, keys, ties)
+    indicators = ind.leak_indicators(r, forest_scores, keys, ties)
+    return {
+        "readings": r,
+        "consumption_stats": st.consumption_stats(r, keys),
+        "zscore_outliers": st.zscore_outliers(r, keys),
+        "iqr_fences": st.iqr_fences(r, keys),
+        "iqr_outliers": st.iqr_outliers(r, keys),
+        "night_day_ratio": nt.night_day_ratio(r, keys),
+        "night_flow_readings": nt.night_flow_readings(r),
+        "high_consumption_nights": nt.high_consumption_nights(r, keys),
+        "flow_periods": fl.flow_periods(r, keys, ties),
+        "isolation_forest_scores": forest_scores,
+        "anomaly_summary": fo.anomaly_summary(forest_scores, keys),
+        "baseline_deviations": bl.baseline_deviations(r, keys),
+        "deviation_summary": bl.deviation_summary(r, keys),
+        "rolling_spikes": od.rolling_spikes(r, keys, ties),
+        "high_consumption_days": dl.high_consumption_days(r, keys),
+        "dbscan_labels": labels,
+        "cluster_summary": db.cluster_summary(labels, keys),
+        "leak_indicators": indicators,
+        "flagged_share": ind.flagged_share(r, indicators, keys),
+        "top_events": ind.top_events(indicators, keys, ties),
+        "overall_stats": st.overall_stats(r, keys),
+        "verdict": rk.score_verdict(inputs, keys),
+        "risk_assessment": rk.risk_assessment(inputs, keys),
+        "detector_details": detector_details_of(r, keys, ties),
+    }

@@ -124,3 +124,16 @@ def test_report_backfill_and_check_details_run(spark, small_dir):
     details = windows.device_leak_check_details(spark, small_dir)
     assert "method7_dbscan" in details.columns
     assert details.count() == spark.read.parquet(table_path(small_dir, "check_requests")).count()
+
+
+def test_analyze_returns_every_report_and_rejects_empty_input(spark, small_dir):
+    import pytest
+
+    results = fleet.analyze(fleet.decoded_readings(spark, small_dir))
+    assert {"verdict", "leak_indicators", "dbscan_labels", "detector_details"} <= set(results)
+    verdict = results["verdict"].toPandas()
+    direct = fleet.fleet_leak_verdict(spark, small_dir).toPandas()
+    cols = list(direct.columns)
+    assert_same_rows(verdict[cols], direct, cols)
+    with pytest.raises(ValueError):
+        fleet.analyze(fleet.decoded_readings(spark, small_dir).limit(0))
