@@ -48,7 +48,11 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def fleet_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings table every detector reads: decoded once and stored for the job."""
+    """The readings table every detector reads: decoded once and stored for the job.
+
+    Jobs that read the readings in one pass (a single aggregate) decode them
+    directly instead; storing pays off only when several branches read them.
+    """
     return stored(decoded_readings(spark, data_dir))
 
 
@@ -80,25 +84,25 @@ def uplink_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_register_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rd.duplicate_register_hours(fleet_readings(spark, data_dir), K)
+    return rd.duplicate_register_hours(decoded_readings(spark, data_dir), K)
 
 
 def detector_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rd.detector_eligibility(fleet_readings(spark, data_dir), K)
+    return rd.detector_eligibility(decoded_readings(spark, data_dir), K)
 
 
 def night_flow_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nt.night_flow_readings(fleet_readings(spark, data_dir)).select(
+    return nt.night_flow_readings(decoded_readings(spark, data_dir)).select(
         "uplink_id", "pos", "device_name", "timestamp", "volume_m3", "hour", "date"
     )
 
 
 def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.overall_stats(fleet_readings(spark, data_dir), K)
+    return st.overall_stats(decoded_readings(spark, data_dir), K)
 
 
 def consumption_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.consumption_stats(fleet_readings(spark, data_dir), K)
+    return st.consumption_stats(decoded_readings(spark, data_dir), K)
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,11 +118,11 @@ def series_with_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.iqr_fences(fleet_readings(spark, data_dir), K)
+    return st.iqr_fences(decoded_readings(spark, data_dir), K)
 
 
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.approx_iqr_fences(fleet_readings(spark, data_dir), K)
+    return st.approx_iqr_fences(decoded_readings(spark, data_dir), K)
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,19 +132,19 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def night_day_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nt.night_day_ratio(fleet_readings(spark, data_dir), K)
+    return nt.night_day_ratio(decoded_readings(spark, data_dir), K)
 
 
 def period_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nt.period_means(fleet_readings(spark, data_dir), K)
+    return nt.period_means(decoded_readings(spark, data_dir), K)
 
 
 def nightly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nt.nightly_totals(fleet_readings(spark, data_dir), K)
+    return nt.nightly_totals(decoded_readings(spark, data_dir), K)
 
 
 def high_consumption_nights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nt.high_consumption_nights(fleet_readings(spark, data_dir), K)
+    return nt.high_consumption_nights(decoded_readings(spark, data_dir), K)
 
 
 def hourly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,11 +175,11 @@ def deviation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dl.daily_stats(fleet_readings(spark, data_dir), K)
+    return dl.daily_stats(decoded_readings(spark, data_dir), K)
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dl.daily_totals(fleet_readings(spark, data_dir), K)
+    return dl.daily_totals(decoded_readings(spark, data_dir), K)
 
 
 def high_consumption_days(spark: SparkSession, data_dir: str) -> DataFrame:
