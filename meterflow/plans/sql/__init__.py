@@ -29,9 +29,13 @@ POOLED = {"pooled_nightly_verdict"}
 STANDALONE = {"lookback_uplinks", "export_readings", "typed_exports"}
 """Statements that read the raw tables directly."""
 
-NEEDS_FLOW = {"flow_periods", "flow_totals", "fleet_leak_verdict", "fleet_risk_assessment",
+NEEDS_ROW_POSITION = {"export_leak_analysis"}
+"""Statements that read ``register_exports`` with a ``row_pos`` column (its row position),
+which plain views over the tables lack; they are left out of ``available``."""
+
+NEEDS_FLOW = {"export_leak_analysis", "flow_periods", "flow_totals", "fleet_leak_verdict", "fleet_risk_assessment",
               "pooled_nightly_verdict", "incremental_leak_report"}
-NEEDS_VERDICT = {"fleet_leak_verdict", "fleet_risk_assessment", "pooled_nightly_verdict", "incremental_leak_report"}
+NEEDS_VERDICT = {"export_leak_analysis", "fleet_leak_verdict", "fleet_risk_assessment", "pooled_nightly_verdict", "incremental_leak_report"}
 
 
 def _text(name: str) -> str:
@@ -40,7 +44,7 @@ def _text(name: str) -> str:
 
 def available() -> list[str]:
     names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in names if n not in ("readings", "leak_verdict_inputs"))
+    return sorted(n for n in names if n not in ("readings", "leak_verdict_inputs") and n not in NEEDS_ROW_POSITION)
 
 
 def reference_sql(name: str) -> str:
@@ -49,13 +53,26 @@ def reference_sql(name: str) -> str:
     if name in STANDALONE:
         return body
     readings = _text("readings")
+    flow = _text("flow_period_members")
+    if name in NEEDS_ROW_POSITION:
+        # Export readings keep the row position; ties order by it instead of message fields.
+        readings = _text("export_readings").replace(
+            "SELECT device_name, message_date, message_volume_registers AS regs,",
+            "SELECT device_name, message_date, row_pos, message_volume_registers AS regs,",
+        ).replace(
+            "SELECT device_name, message_date, CAST(generate_subscripts",
+            "SELECT device_name, message_date, row_pos, CAST(generate_subscripts",
+        ).replace("SELECT device_name, md AS message_date, pos,", "SELECT device_name, md AS message_date, row_pos, pos,")
+        flow = flow.replace("message_date NULLS FIRST, uplink_id, pos", "row_pos, pos").replace(
+            "SELECT uplink_id, pos, device_name,", "SELECT row_pos, pos, device_name,"
+        )
     if name in UPLINK_FILTERS:
         readings = readings.replace("FROM uplinks", f"FROM (SELECT * FROM uplinks WHERE {UPLINK_FILTERS[name]})", 1)
     if name in POOLED:
         readings = f"SELECT * REPLACE (CAST(NULL AS VARCHAR) AS device_name) FROM ({readings})"
     ctes = [f"readings AS ({readings})"]
     if name in NEEDS_FLOW:
-        ctes.append(f"flow_period_members AS ({_text('flow_period_members')})")
+        ctes.append(f"flow_period_members AS ({flow})")
     if name in NEEDS_VERDICT:
         ctes.append(f"leak_verdict_inputs AS ({_text('leak_verdict_inputs')})")
     return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM ({body})"
