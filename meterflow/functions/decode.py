@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2})?$"
-"""A written clock, optionally followed by a UTC offset."""
-
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 """A decimal number with optional sign and exponent (no inf, nan or suffixes)."""
 
@@ -115,32 +112,6 @@ def parse_stages(entries: DataFrame, entry: str = "entry") -> DataFrame:
     return staged.withColumn("reason", reason).drop("__sep", "__vtext", "__number")
 
 
-def parse_entry(entry: Column) -> Column:
-    """Decode one register entry into a struct (for use inside array functions).
-
-    Same rules as ``parse_stages``; prefer that on exploded entries, where each
-    parse then runs once.
-    """
-    sep_at = F.coalesce(F.instr(entry, SEPARATOR), F.lit(0))
-    clock = _strip(F.substring(entry, F.lit(1), sep_at - 1))
-    raw_volume = F.substring(entry, sep_at + 2, 1 << 30)
-    volume_text = _strip(F.replace(F.replace(_strip(raw_volume), F.lit(" m3"), F.lit("")), F.lit('"'), F.lit("")))
-    instant = clock_instant(clock)
-    number = parse_number(volume_text)
-    finite = F.abs(number) <= F.lit(MAX_DOUBLE)
-    reason = (
-        F.when(sep_at == 0, F.lit("no_separator"))
-        .when(instant.isNull(), F.lit("bad_time"))
-        .when(~F.coalesce(finite, F.lit(False)), F.lit("bad_volume"))
-    )
-    return F.struct(
-        F.when(sep_at > 0, clock).alias("clock"),
-        F.when(reason.isNull(), instant).alias("timestamp"),
-        F.when(reason.isNull(), number).alias("volume_m3"),
-        reason.alias("reason"),
-    )
-
-
 def quoted_entries(text: Column) -> Column:
     """All well-formed quoted entries of an export text, left to right, as an array of
     ``(clock, volume_text)`` structs; invalid clocks or numbers are kept so positions stay."""

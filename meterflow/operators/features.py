@@ -34,32 +34,3 @@ def standardize_features(readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS
         out = out.withColumn(dst, _standard(F.col(src).cast("double"), F.col(f"__m_{dst}"), F.col(f"__s_{dst}")))
     return out.drop(*[f"__{p}_{dst}" for _, dst in FEATURES for p in ("m", "s")])
 
-
-def standardized_points(
-    readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, min_readings: int = 0, extra: Sequence = ()
-) -> DataFrame:
-    """Distinct feature points per series with weight ``__w``, standardised as the readings would be.
-
-    Readings with equal volume, hour and weekday have equal features, so the
-    models work on these weighted points. Moments are weighted sums over the
-    points; series with fewer than ``min_readings`` readings are dropped.
-    ``extra`` adds aggregate columns per point (such as its first reading).
-    """
-    raw = [src for src, _ in FEATURES]
-    points = readings.groupBy(*keys, *raw).agg(F.count(F.lit(1)).alias("__w"), *extra)
-    w = F.col("__w")
-    means = points.groupBy(*keys).agg(
-        F.sum(w).alias("__n"),
-        *[(F.sum(w * F.col(src).cast("double")) / F.sum(w)).alias(f"__m_{dst}") for src, dst in FEATURES],
-    ).where(F.col("__n") >= min_readings)
-    centred = join_on(points, means, keys)
-    spreads = centred.groupBy(*keys).agg(
-        *[
-            F.sqrt(F.sum(w * (F.col(src).cast("double") - F.col(f"__m_{dst}")) ** 2) / F.first("__n")).alias(f"__s_{dst}")
-            for src, dst in FEATURES
-        ]
-    )
-    out = join_on(centred, spreads, keys)
-    for src, dst in FEATURES:
-        out = out.withColumn(dst, _standard(F.col(src).cast("double"), F.col(f"__m_{dst}"), F.col(f"__s_{dst}")))
-    return out.drop(*[f"__{p}_{dst}" for _, dst in FEATURES for p in ("m", "s")])

@@ -15,7 +15,6 @@ from meterflow import DEFAULT_KEYS
 from meterflow.functions.series import keep_where
 from meterflow.functions.decode import (
     export_message_time,
-    parse_entry,
     parse_stages,
     quoted_entries,
     quoted_instant,
