@@ -6,6 +6,7 @@ import glob
 import tempfile
 from datetime import datetime, timezone
 
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -137,3 +138,19 @@ def test_analyze_returns_every_report_and_rejects_empty_input(spark, small_dir):
     assert_same_rows(verdict[cols], direct, cols)
     with pytest.raises(ValueError):
         fleet.analyze(fleet.decoded_readings(spark, small_dir).limit(0))
+
+
+def test_top_events_equal_a_sort_of_the_indicators(spark, small_dir):
+    r = fleet.fleet_readings(spark, small_dir)
+    indicators = fleet.stored(fleet.indicators_of(r))
+    got = ind.top_events(indicators, K, UPLINK_TIES).select(
+        "device_name", "rank", "uplink_id", "pos"
+    ).toPandas()
+    pdf = indicators.toPandas()
+    pdf["md"] = pdf.message_date.fillna(pd.Timestamp.min)
+    pdf["neg_v"] = -pdf.volume_m3
+    pdf["dev"] = pdf.device_name.fillna("<null-series>")
+    pdf = pdf.sort_values(["dev", "neg_v", "priority", "timestamp", "md", "uplink_id", "pos"])
+    pdf["rank"] = pdf.groupby("dev").cumcount() + 1
+    want = pdf[pdf["rank"] <= 10][["device_name", "rank", "uplink_id", "pos"]]
+    assert_same_rows(got, want, ["device_name", "rank", "uplink_id", "pos"])
