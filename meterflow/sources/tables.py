@@ -84,6 +84,7 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
 
     ``escape='"'`` is required: register fields quote every entry, and with the
     default escape character a doubled quote silently swallows the next entry.
+    Blanks around values are kept: a leading blank makes a different meter name.
     CSV has no row index, so ``row_pos`` is the increasing id given at read,
     which follows file order within each file.
     """
@@ -92,6 +93,8 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return raw.select(

@@ -154,3 +154,24 @@ def test_top_events_equal_a_sort_of_the_indicators(spark, small_dir):
     pdf["rank"] = pdf.groupby("dev").cumcount() + 1
     want = pdf[pdf["rank"] <= 10][["device_name", "rank", "uplink_id", "pos"]]
     assert_same_rows(got, want, ["device_name", "rank", "uplink_id", "pos"])
+
+
+def test_export_csv_round_trip_gives_the_same_analysis(spark, small_dir):
+    from meterflow.plans import exports
+    from meterflow.sources import read_register_exports
+
+    folder = tempfile.mkdtemp(prefix="export-csv-")
+    source = read_register_exports(spark, small_dir).drop("row_pos")
+    (
+        source.coalesce(1)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(f"{folder}/csv")
+    )
+    from_csv = exports.export_csv_leak_analysis(spark, f"{folder}/csv").toPandas()
+    from_table = exports.export_leak_analysis(spark, small_dir).toPandas()
+    cols = list(from_table.columns)
+    assert_same_rows(from_csv[cols], from_table, cols)
