@@ -10,10 +10,22 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "meterflow.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "meterflow") -> SparkSession:
-    """A session with the settings every job assumes: UTC clock, AQE with skew handling, no UI."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "meterflow",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
+    """A session with the settings every job assumes: UTC clock, AQE with skew handling, no UI.
+
+    ``checkpoint_dir`` names a folder that all executors share; it may be left out where the
+    cluster's own configuration sets ``spark.checkpoint.dir``.
+    """
+    builder = SparkSession.builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -13,12 +13,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8)
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) and not session.conf.get(
-        "spark.checkpoint.dir", None
-    ):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterflow-ckpt-"))
-        session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
+    session = build_session("local[*]", shuffle_partitions=8, checkpoint_dir=tempfile.mkdtemp(prefix="meterflow-ckpt-"))
     session.conf.set(OUTPUT_DIR_CONF, tempfile.mkdtemp(prefix="meterflow-out-"))
     yield session
 
