@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import near_duplicates, packing, repeated_passages, token_archive, web_archive
+from meterflow.llm import (
+    decontamination,
+    license_scan,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    token_archive,
+    url_rules,
+    web_archive,
+)
 from meterflow.session import new_run_folder
 from meterflow.sources.tables import table_path
 
@@ -23,12 +34,52 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it reads like one of the known languages."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return quality_rules.judge_documents(documents).drop("text", "lang")
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's url, by host rules and by what labelled documents teach about urls.
+
+    The first number in a page's path is the id of the document made from it.
+    """
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    labels = read(spark, data_dir, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    number = F.regexp_extract(url_rules.path_of(F.col("url")), "/([0-9]{1,18})", 1)
+    labelled = pages.select("url", F.when(number != "", number).cast("long").alias("doc_id")).join(labels, "doc_id").select("url", "bad")
+    return url_rules.judge_urls(pages, labelled)
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learnt from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    sample = 4000
+    drawn = labels.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    known = documents.join(drawn, "doc_id").select(F.col("doc_id").alias("id"), "text", "label")
+    scores = quality_classifier.score_documents(documents, quality_classifier.fit_quality_model(known, sample))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near-duplicates: 80 % of their two-word shingles in common."""
     documents = read(spark, data_dir, "documents")
     return near_duplicates.near_duplicate_groups(documents, shingle=2, percent=80)
 
 
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with up to 15 % of its words edited."""
+    return decontamination.find_benchmark_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document's whole text, paragraphs and lines grant."""
+    return license_scan.scan_licenses(read(spark, data_dir, "documents"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))

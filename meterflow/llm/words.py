@@ -31,6 +31,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+# letters, digits and bytes beyond ASCII stand for themselves, all others for a blank
+_PLAIN = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
+
 _VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 _LOWER_VALUE = _VALUE.copy()
 _LOWER_VALUE[65:91] = _VALUE[97:123]
@@ -89,12 +92,14 @@ def _hash_piece(data: np.ndarray, begins: np.ndarray, value: np.ndarray) -> tupl
     return mix((total[end + 1] - total[start]) * down[start]), start
 
 
-def hash_words(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(column: pa.Array, lower: bool = False, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, and the position of each text's first word (one more at the end).
 
-    With ``lower``, A-Z count as a-z.
+    With ``lower``, A-Z count as a-z; with ``plain``, ASCII punctuation and control characters count as blanks.
     """
     data, offsets = text_bytes(column)
+    if plain:
+        data = _PLAIN[data]
     value = _LOWER_VALUE if lower else _VALUE
     hashes, starts, at = [], [], 0
     while at < len(data):
