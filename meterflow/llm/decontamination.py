@@ -23,20 +23,28 @@ from meterflow.llm.words import hash_words, mix, owners, slices
 _PAD = np.uint64(0)
 
 
-def embed(words: np.ndarray, ends: np.ndarray, starts: np.ndarray, steps: np.ndarray, seed: int) -> np.ndarray:
+def coins(words: np.ndarray, seed: int, steps: int) -> list[np.ndarray]:
+    """For each 64 steps of a walk, each word's coins as the bits of a number; some blank words follow the last one."""
+    padded = np.append(words, np.zeros(steps + 1, np.uint64))
+    factors = mix(np.arange(steps // 64 + 1, dtype=np.uint64) + np.uint64((seed + 1) << 32)) | np.uint64(1)
+    products = [padded * factor for factor in factors]  # words are hashes already: one product spreads them anew
+    return [x ^ (x >> np.uint64(32)) for x in products]
+
+
+def embed(words: np.ndarray, tossed: list[np.ndarray], ends: np.ndarray, starts: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """One key for each start: the embedding's symbols at the given steps of its walk.
 
-    ``ends`` holds for each start the position at which its text ends.
+    The walk stays at a word or moves on by the coin of that word and step, so equal words at
+    equal steps move alike. ``ends`` holds for each start the position at which its text ends.
     """
     at = starts.copy()
-    keys = np.full(len(starts), seed, np.uint64)
-    wanted = set(steps.tolist())
-    for step in range(int(steps.max()) + 1):
-        word = np.where(at < ends, words[np.minimum(at, len(words) - 1)], _PAD)
-        if step in wanted:
-            keys = mix(keys ^ word)
-        # the coin depends on the step and the word alone, so equal words at equal steps move alike
-        at += (mix(word + np.uint64((seed << 32) + step)) & np.uint64(1)).astype(np.int64)
+    keys = np.zeros(len(starts), np.uint64)
+    done = 0
+    for step in steps.tolist():
+        for k in range(done, step):
+            at += (tossed[k // 64].take(at) & np.uint64(1 << k % 64)) != 0
+        done = step
+        keys = mix(keys ^ np.where(at < ends, words[np.minimum(at, len(words) - 1)], _PAD))
     return keys
 
 
@@ -65,7 +73,7 @@ class _Length:
 class ItemIndex:
     """Finds items in word sequences up to ``edit_percent`` word edits."""
 
-    def __init__(self, ids: list[int], texts: list[str], edit_percent: int = 15, least_words: int = 8, repetitions: int = 16, places: int = 3):
+    def __init__(self, ids: list[int], texts: list[str], edit_percent: int = 15, least_words: int = 8, repetitions: int = 12, places: int = 3):
         words, bounds = hash_words(pa.array(texts, pa.string()), lower=True, plain=True)
         self.percent = edit_percent
         self.items = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -76,13 +84,15 @@ class ItemIndex:
             if len(item) >= least_words:
                 groups[int(np.log(len(item)) / np.log(1.2))].append(i)
         draw = np.random.default_rng(7)
-        self.lengths = []
+        self.lengths, self.repetitions = [], repetitions
+        self.longest = max([int(1.5 * len(item)) for item in self.items], default=0)
+        tossed = [coins(words, seed, self.longest) for seed in range(repetitions)]
         for members in groups.values():
             sizes = [len(self.items[i]) for i in members]
             group = _Length(min(sizes), max(sizes) * edit_percent // 100, [], [], [])
             for repetition in range(repetitions):
                 steps = np.sort(draw.choice(int(1.5 * group.shortest), places, replace=False))
-                keys = embed(words, bounds[1:][members], bounds[:-1][members], steps, repetition + 1)
+                keys = embed(words, tossed[repetition], bounds[1:][members], bounds[:-1][members], steps)
                 order = np.argsort(keys, kind="stable")
                 group.steps.append(steps)
                 group.keys.append(keys[order])
@@ -96,6 +106,7 @@ class ItemIndex:
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         strange = np.append(0, np.cumsum(self.vocabulary[at] != words))
         ends = bounds[1:][owners(bounds, np.arange(len(words)))]
+        tossed = [coins(words, seed, self.longest) for seed in range(self.repetitions)]
         pairs = []
         for group in self.lengths:
             # a word that no item has costs an edit, so a match can hold few of them
@@ -105,7 +116,7 @@ class ItemIndex:
             if not len(starts):
                 continue
             for repetition, (steps, keys, holders) in enumerate(zip(group.steps, group.keys, group.holders, strict=True)):
-                found = embed(words, ends[starts], starts, steps, repetition + 1)
+                found = embed(words, tossed[repetition], ends[starts], starts, steps)
                 low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
                 many = high - low
                 hit = np.repeat(np.arange(len(starts)), many)

@@ -49,17 +49,18 @@ _BLANK = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lo
 _PARAGRAPH = re.compile(rb"\n[ \t\r]*\n\s*")
 
 
-def canonical(text: bytes) -> list[bytes]:
-    """The words of a text's canonical form; ``text`` is UTF-8."""
+def bare_words(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text in lower case, without punctuation and copyright lines."""
     if b"opyright" in text or b"OPYRIGHT" in text or b"(c)" in text or b"(C)" in text or b"\xc2\xa9" in text:
         text = _COPYRIGHT_LINE.sub(b"", text)
     if b"\xe2\x80" in text:
         text = _MARKS.sub(b" ", text)
-    return [_SAME.get(word, word) for word in text.translate(_BLANK).split()]
+    return text.translate(_BLANK).split()
 
 
 def digest(words: list[bytes]) -> str:
-    return hashlib.sha256(b" ".join(words)).hexdigest()
+    """The digest of the canonical form, in which equivalent spellings are one."""
+    return hashlib.sha256(b" ".join([_SAME.get(word, word) for word in words])).hexdigest()
 
 
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = No
         folder = files("meterflow.llm") / "known_licenses"
         stored = [(f.read_text(encoding="utf-8"), f.name.removesuffix(".txt").removesuffix("-notice")) for f in folder.iterdir() if f.name.endswith(".txt")]
         texts = NOTICES + stored
-    rows = {(digest(words), len(words), name) for text, name in texts if (words := canonical(text.encode()))}
+    rows = {(digest(words), len(words), name) for text, name in texts if (words := bare_words(text.encode()))}
     return spark.createDataFrame(sorted(rows), "digest string, words int, license string")
 
 
@@ -91,7 +92,7 @@ def _digests(sizes: set[int]):
             for text in part.column("text").to_pylist():
                 own = {}
                 for piece, whole in _texts((text or "").encode()):
-                    words = canonical(piece)
+                    words = bare_words(piece)
                     if len(words) in sizes:
                         own.setdefault(digest(words), whole)
                 found.append([{"digest": d, "whole": w} for d, w in own.items()])

@@ -32,7 +32,7 @@ def _pack(chunk_bytes: int):
 
     def row(number: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))) as writer:
             for batch in held:
                 writer.write_batch(batch)
         chunk = (TaskContext.get().partitionId() << 32) + number
