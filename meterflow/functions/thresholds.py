@@ -8,6 +8,7 @@ A computed value within ``TOLERANCE`` of its threshold never passes it.
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 TOLERANCE = 1e-9
 
@@ -20,3 +21,12 @@ def exceeds(value: Column, bound: Column | float, tol: float = TOLERANCE) -> Col
 def falls_below(value: Column, bound: Column | float, tol: float = TOLERANCE) -> Column:
     """``value < bound`` that is false within ``tol`` of the bound (null if either is null)."""
     return (bound - value) > tol
+
+
+def population_std(value: Column) -> Column:
+    """Aggregate: population standard deviation, exactly 0 where all values are equal.
+
+    Merging partial aggregates can leave a tiny remainder for equal values, which would turn a
+    steady flow into outliers.
+    """
+    return F.when(F.min(value) == F.max(value), F.lit(0.0)).otherwise(F.stddev_pop(value))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterflow import DEFAULT_KEYS
 from meterflow.functions.series import join_on
+from meterflow.functions.thresholds import population_std
 
 FEATURES = (("volume_m3", "volume_z"), ("hour", "hour_z"), ("day_of_week", "weekday_z"))
 
@@ -26,7 +27,7 @@ def standardize_features(readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS
     """
     aggs = []
     for src, dst in FEATURES:
-        aggs += [F.avg(F.col(src).cast("double")).alias(f"__m_{dst}"), F.stddev_pop(F.col(src).cast("double")).alias(f"__s_{dst}")]
+        aggs += [F.avg(F.col(src).cast("double")).alias(f"__m_{dst}"), population_std(F.col(src).cast("double")).alias(f"__s_{dst}")]
     moments = readings.groupBy(*keys).agg(*aggs)
     joined = join_on(readings, moments, keys)
     out = joined

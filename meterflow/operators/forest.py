@@ -2,20 +2,18 @@
 
 MLlib has no isolation forest, so the model is built here, in three Spark steps:
 
-1. **Sample.** Each reading gets a seeded hash key; the ``POOL_SIZE`` smallest
-   keys per series form a uniform sample pool (a per-series top-k, which Spark
-   pre-limits on the map side, so a hot series never reaches one task whole).
-2. **Fit.** One grouped pandas call per series grows 100 trees on the pool,
-   each on ``min(256, n)`` readings drawn without replacement, split by random
-   feature at a uniform point, to depth ``ceil(log2(m))``. Trees are grown level
-   by level with NumPy across all trees at once.
-3. **Score.** Readings are collapsed to distinct feature points with a weight
-   (repeats have equal features and equal scores), each point gets its mean
-   path length over the series' trees, and the 10th percentile of the weighted
-   scores sets the cut-off, so about a tenth of each series is flagged.
-
-Sampling keys and tree seeds depend only on the series name and the readings'
-identity, so results do not depend on partitioning or input order.
+1. **Collapse.** Readings become distinct feature points with a weight (repeats have equal
+   features and equal scores), so a meter that repeats its hours shrinks before the shuffle.
+2. **Fit.** One grouped pandas call per series grows 100 trees, each on ``min(256, n)``
+   readings drawn without replacement from the whole series, split by random feature at a
+   uniform point, to depth ``ceil(log2(m))``. Trees are grown level by level with NumPy
+   across all trees at once.
+3. **Score.** Each point gets its mean path length over the series' trees, and the 10th
+   percentile of the weighted scores sets the cut-off, so about a tenth of each series is
+   flagged.
+
+Draws depend only on the series name and its points in order of their values, so results
+do not depend on partitioning or input order.
 """
 
 from __future__ import annotations
@@ -29,11 +27,11 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow import DEFAULT_KEYS, UPLINK_TIES
+from meterflow import DEFAULT_KEYS
 from meterflow.functions.series import join_on
 from meterflow.operators.readings import FOREST_MIN_READINGS
 
@@ -45,8 +43,6 @@ N_TREES = 100
 MAX_SAMPLES = 256
 CONTAMINATION = 0.1
 SEED = 42
-POOL_SIZE = 4096
-POOL_OVERSAMPLE = 1.5
 EULER_GAMMA = 0.5772156649015329
 FEATURE_COLUMNS = ("volume_z", "hour_z", "weekday_z")
 
@@ -67,16 +63,27 @@ def series_seed(seed: int, name: object) -> int:
     return (seed * 1_000_003 + zlib.crc32(repr(name).encode("utf-8"))) % (2**32)
 
 
-def grow_forest(x: np.ndarray, rng: np.random.Generator, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES):
+def grow_forest(
+    x: np.ndarray,
+    rng: np.random.Generator,
+    n_trees: int = N_TREES,
+    max_samples: int = MAX_SAMPLES,
+    weight: np.ndarray | None = None,
+):
     """Grow ``n_trees`` isolation trees on the rows of ``x``; returns flat node arrays.
 
+    ``weight`` says how many readings each row stands for (one by default); every tree draws its
+    sample from all of these readings.
+
     Arrays: ``feature`` (-1 for a leaf), ``threshold``, ``left``, ``right``,
     ``leaf_path`` (depth plus ``c(size)`` for leaves) and ``roots``.
     """
-    n = x.shape[0]
+    last = np.cumsum(np.ones(x.shape[0], np.int64) if weight is None else weight.astype(np.int64))
+    n = int(last[-1])
     m = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(max(m, 2))))
-    samples = np.stack([rng.choice(n, size=m, replace=False) for _ in range(n_trees)])
+    drawn = np.stack([rng.choice(n, size=m, replace=False) for _ in range(n_trees)])
+    samples = np.searchsorted(last, drawn, side="right")
     entry_row = samples.reshape(-1)
     entry_node = np.repeat(np.arange(n_trees), m)
     feature = np.full(n_trees, -1, dtype=np.int64)
@@ -180,42 +187,20 @@ def weighted_quantile(values: np.ndarray, weight: np.ndarray, q: float) -> float
 def isolation_scores(
     readings: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
-    ties: Sequence[str] = UPLINK_TIES,
     n_trees: int = N_TREES,
     max_samples: int = MAX_SAMPLES,
     contamination: float = CONTAMINATION,
     seed: int = SEED,
-    pool_size: int = POOL_SIZE,
 ) -> DataFrame:
     """Readings of series with 10+ readings plus ``anomaly_score`` and ``is_anomaly``.
 
-    Spark collapses the readings to weighted distinct points and draws the
-    sample pool (a per-series top-k of seeded hash keys); one grouped pandas
+    Spark collapses the readings to weighted distinct points; one grouped pandas
     call per series then standardises, fits, scores the points and sets the
     10th-percentile cut-off. Scores are joined back to the readings.
     """
     keys = list(keys)
     raw = ["volume_m3", "hour", "day_of_week"]
     points = readings.groupBy(*keys, *raw).agg(F.count(F.lit(1)).alias("__w"))
-    # Seeded uniform key in [0, 1) per reading. Keeping keys below 1.5 * pool / n
-    # first bounds what reaches the per-series top-k to about 1.5 pools, however
-    # large the series; the survivors are still a uniform sample.
-    uniform = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in keys], *[F.col(c) for c in ties]), F.lit(2**53)) / float(
-        2**53
-    )
-    counts = readings.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    thinned = join_on(readings, counts, keys).withColumn("__key", uniform).where(
-        F.col("__key") < F.least(F.lit(1.0), F.lit(POOL_OVERSAMPLE * pool_size) / F.col("__n"))
-    )
-    pool = (
-        thinned.withColumn("__rank", F.row_number().over(Window.partitionBy(*keys).orderBy("__key", *ties)))
-        .where(F.col("__rank") <= pool_size)
-        .select(
-            *[F.col(k).alias(f"__pool_key_{i}") for i, k in enumerate(keys)],
-            "__rank",
-            *[F.col(c).alias(f"__pool_{c}") for c in raw],
-        )
-    )
     key_fields = [f for f in readings.schema.fields if f.name in keys]
     schema = T.StructType(
         key_fields
@@ -227,20 +212,17 @@ def isolation_scores(
         ]
     )
 
-    def fit_and_score(pts: pd.DataFrame, drawn: pd.DataFrame) -> pd.DataFrame:
-        if pts.empty or pts["__w"].sum() < FOREST_MIN_READINGS:
+    def fit_and_score(pts: pd.DataFrame) -> pd.DataFrame:
+        if pts["__w"].sum() < FOREST_MIN_READINGS:
             return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
+        pts = pts.sort_values(raw)
         weight = pts["__w"].to_numpy(dtype=float)
         values = pts[raw].to_numpy(dtype=float)
         mean, std = weighted_standardize(values, weight)
-        if drawn.empty:
-            drawn_values = np.repeat(values, pts["__w"].to_numpy(), axis=0)[:pool_size]
-        else:
-            drawn_values = drawn.sort_values("__rank")[[f"__pool_{c}" for c in raw]].to_numpy(dtype=float)
-        sample = (drawn_values - mean) / std
+        scaled = (values - mean) / std
         name = tuple(pts.iloc[0][k] for k in keys)
-        forest = grow_forest(sample, np.random.default_rng(series_seed(seed, name)), n_trees, max_samples)
-        depth = mean_path_length(forest, (values - mean) / std)
+        forest = grow_forest(scaled, np.random.default_rng(series_seed(seed, name)), n_trees, max_samples, weight)
+        depth = mean_path_length(forest, scaled)
         c = average_path_length(np.asarray([forest["sample_size"]]))[0]
         raw_score = -np.power(2.0, -depth / c) if c > 0 else np.full(len(pts), -0.5)
         cut = weighted_quantile(raw_score, weight, contamination)
@@ -248,9 +230,7 @@ def isolation_scores(
         out["anomaly_score"] = raw_score - cut
         return out
 
-    # Cogroup matches keys by position; fresh names keep the two sides' keys apart.
-    pool_keys = [f"__pool_key_{i}" for i in range(len(keys))]
-    scored = points.groupBy(*keys).cogroup(pool.groupBy(*pool_keys)).applyInPandas(fit_and_score, schema)
+    scored = points.groupBy(*keys).applyInPandas(fit_and_score, schema)
     out = join_on(readings, scored, [*keys, *raw])
     return out.withColumn("is_anomaly", F.col("anomaly_score") < 0)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterflow import DEFAULT_KEYS
 from meterflow.functions.series import join_on
-from meterflow.functions.thresholds import exceeds, falls_below
+from meterflow.functions.thresholds import exceeds, falls_below, population_std
 
 Z_THRESHOLD = 3.0
 IQR_MULTIPLIER = 1.5
@@ -50,7 +50,7 @@ def overall_stats(readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Da
 def series_moments(readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Population mean and standard deviation of volume, as the z-score uses them."""
     return readings.groupBy(*keys).agg(
-        F.avg(F.col("volume_m3")).alias("series_mean"), F.stddev_pop(F.col("volume_m3")).alias("series_std")
+        F.avg(F.col("volume_m3")).alias("series_mean"), population_std(F.col("volume_m3")).alias("series_std")
     )
 
 

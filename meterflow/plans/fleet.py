@@ -244,13 +244,13 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fo.isolation_scores(fleet_readings(spark, data_dir), K, UPLINK_TIES).select(
+    return fo.isolation_scores(fleet_readings(spark, data_dir), K).select(
         "uplink_id", "pos", "device_name", "anomaly_score", "is_anomaly"
     )
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fo.anomaly_summary(fo.isolation_scores(fleet_readings(spark, data_dir), K, UPLINK_TIES), K)
+    return fo.anomaly_summary(fo.isolation_scores(fleet_readings(spark, data_dir), K), K)
 
 
 def dbscan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +281,7 @@ INDICATOR_COLUMNS = ["device_name", "timestamp", "volume_m3", "hour", "day_of_we
 
 def indicators_of(readings: DataFrame, keys=K, ties=UPLINK_TIES) -> DataFrame:
     """Leak indicator rows of ``readings`` with all three detectors."""
-    return ind.leak_indicators(readings, fo.isolation_scores(readings, keys, ties), keys, ties)
+    return ind.leak_indicators(readings, fo.isolation_scores(readings, keys), keys, ties)
 
 
 def leak_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +307,7 @@ def detector_details_of(readings: DataFrame, keys=K, ties=UPLINK_TIES) -> DataFr
     elig = rd.detector_eligibility(readings, keys)
     anomalies = join_on(
         elig.select(*keys, "forest_eligible"),
-        fo.isolation_scores(readings, keys, ties).groupBy(*keys).agg(F.count_if("is_anomaly").alias("anomalies_count")),
+        fo.isolation_scores(readings, keys).groupBy(*keys).agg(F.count_if("is_anomaly").alias("anomalies_count")),
         keys, "left",
     )
     deviations = join_on(
@@ -367,7 +367,7 @@ def analyze(readings: DataFrame, keys=K, ties=UPLINK_TIES) -> dict[str, DataFram
     if readings.isEmpty():
         raise ValueError("no readings decoded: nothing to analyse")
     r = stored(readings)
-    forest_scores = fo.isolation_scores(r, keys, ties)
+    forest_scores = fo.isolation_scores(r, keys)
     labels = db.dbscan_labels(r, keys, ties)
     inputs = rk.verdict_inputs(r, keys, ties)
     indicators = ind.leak_indicators(r, forest_scores, keys, ties)

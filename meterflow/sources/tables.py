@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+SCAN_PARTITIONS_CONF = "meterflow.scan.partitions"
+
 UPLINK_SCHEMA = T.StructType(
     [
         T.StructField("uplink_id", T.LongType()),
@@ -36,17 +38,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Deal a scan to as many tasks as ``meterflow.scan.partitions`` says; unset, leave it as stored.
 
     Decoding registers costs far more per row than reading them, so a table
-    stored as a single row group would otherwise decode in one task. Large
-    inputs already scan in many partitions and are left as they are, so this
-    adds no shuffle at scale.
+    stored as a single row group would otherwise decode in one task.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    wanted = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def read_uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +90,6 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(EXPORT_TEXT_SCHEMA)
         .option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
