@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +45,22 @@ def build_session(
     return spark
 
 
+_shared_with: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once for each application.
+
+    Functions that run in Python workers import it there; clusters need no installed copy.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _shared_with:
+        package = Path(__file__).resolve().parent
+        archive = f"{tempfile.mkdtemp(prefix='meterflow-package-')}/{package.name}_package"
+        context.addPyFile(shutil.make_archive(archive, "zip", package.parent, package.name))
+        _shared_with.add(context.applicationId)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
