@@ -19,13 +19,15 @@ from meterflow.llm import (
     url_rules,
     web_archive,
 )
-from meterflow.session import new_run_folder
+from meterflow.session import new_run_folder, share_package
 from meterflow.sources.tables import table_path
 
 _WHITE = "[ \\t-\\r]+"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A stored table; Python workers get this package, which the jobs over it need."""
+    share_package(spark)
     return spark.read.parquet(table_path(data_dir, table))
 
 
