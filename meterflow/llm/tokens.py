@@ -1,52 +1,97 @@
 """Token ids of whole texts, encoded by a tokenizer file word by word.
 
-Byte-pair tokenizers split a text at blanks before they merge, so a text's ids are those of
-its pieces in turn. Common words fill most of a corpus: each worker process encodes a piece
-once and then looks its ids up.
+Byte-level tokenizers split a text at blanks and then into runs of letters, digits and marks;
+only the merges within a run cost much. Common words fill most of a corpus: each worker process
+looks up the ids of words and runs that it has met, and asks the tokenizer's model for the others.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
 from functools import cache
 
+import regex
 from tokenizers import Tokenizer
 
-_BLANK = r"\t-\r \x85\xa0  -     　"
+_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WITH_BLANKS = re.compile(rf"[{_BLANK}]+(?![^{_BLANK}])| ?[^{_BLANK}]+|[{_BLANK}]+")
 _WITHOUT_BLANKS = re.compile(rf"[^{_BLANK}]+")
+# the runs into which byte-level tokenizers split a text unless their file names others
+_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class PieceIds(dict):
-    """Ids of text pieces as little-endian unsigned 32-bit integers, encoded on first use.
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte: itself where it prints, else one from 256 upward in turn."""
+    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {b: chr(b) if b in prints else chr(next(others)) for b in range(256)}
 
-    At most ``limit`` pieces are held; long ones are encoded each time.
-    """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 700_000):
+class Known(dict):
+    """Ids by text, worked out on first use. At most ``limit`` texts are held, and no long ones."""
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int):
         super().__init__()
-        self.tokenizer, self.limit = tokenizer, limit
+        self.encode, self.limit = encode, limit
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = b"".join([i.to_bytes(4, "little") for i in self.tokenizer.encode(piece, add_special_tokens=False).ids])
-        if len(piece) < 40:
+    def __missing__(self, text: str) -> bytes:
+        ids = self.encode(text)
+        if len(text) < 40:
             if len(self) >= self.limit:
                 self.clear()
-            self[piece] = ids
+            self[text] = ids
         return ids
 
 
+def _settings(tokenizer: Tokenizer) -> tuple[str, bool]:
+    """The pattern of the runs, and whether blanks are dropped."""
+    own = json.loads(tokenizer.to_str())["pre_tokenizer"]
+    steps = own.get("pretokenizers", [own])
+    if steps[-1]["type"] != "ByteLevel":
+        raise ValueError("only byte-level tokenizer files can be used")
+    splits = [s for s in steps if s["type"] == "Split"]
+    return (splits[0]["pattern"]["Regex"], splits[0]["behavior"] == "Removed") if splits else (_RUNS, False)
+
+
 @cache
 def encoder(path: str) -> Callable[[str], bytes]:
-    """The worker process's own function from a text to its ids.
+    """The worker process's own function from a text to its ids, each a little-endian unsigned 32-bit integer.
 
-    For tokenizer files whose pre-tokenizer never joins characters across blanks. The names of
-    special tokens count as ordinary text.
+    For byte-level BPE files. The names of special tokens count as ordinary text.
     """
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    keeps_blanks = tokenizer.encode("a  b", add_special_tokens=False).ids != tokenizer.encode("a b", add_special_tokens=False).ids
-    split = (_WITH_BLANKS if keeps_blanks else _WITHOUT_BLANKS).findall
-    ids = PieceIds(tokenizer).__getitem__
-    return lambda text: b"".join(map(ids, split(text)))
+    pattern, drops_blanks = _settings(tokenizer)
+    cut, letters, model, normal = regex.compile(pattern).findall, byte_letters(), tokenizer.model, tokenizer.normalizer
+
+    packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+
+    def merged(run: str) -> bytes:
+        mapped = run if run.isascii() and run.isalnum() else run.encode().decode("latin-1").translate(letters)
+        return b"".join([packed[token.id] for token in model.tokenize(mapped)])
+
+    ascii_letters = "".join(map(chr, range(33, 127)))
+    lowers = normal is not None and normal.normalize_str(ascii_letters) == ascii_letters.lower()
+
+    def plain(word: str) -> str:
+        return word.lower() if lowers and word.isascii() else word if normal is None else normal.normalize_str(word)
+
+    # where a word of letters alone is one run, it need not be searched for runs
+    whole = cut("abCd") == ["abCd"]
+
+    def ids_of(text: str) -> bytes:
+        """A word's ids from those of its runs, or a run's from the model."""
+        text = plain(text)
+        if not (whole and text.isascii() and text.isalpha()):
+            parts = cut(text)
+            if len(parts) != 1:
+                return b"".join(map(known, parts))
+            text = parts[0]
+        return merged(text)
+
+    known = Known(ids_of, 450_000).__getitem__
+    split = (_WITHOUT_BLANKS if drops_blanks else _WITH_BLANKS).findall
+    if lowers:  # in lower case at once, so that words meet the same entry; a sigma's form would depend on its place
+        return lambda text: b"".join(map(known, split(text if "Σ" in text else text.lower())))
+    return lambda text: b"".join(map(known, split(text)))
