@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from meterflow import DEFAULT_KEYS, UPLINK_TIES
 from meterflow.functions.series import join_on, series_list
-from meterflow.operators.ordered import flow_period_summaries
-
+from meterflow.operators.ordered import flow_period_summaries, flow_run_totals
 
 
 def flow_periods(
@@ -20,7 +19,7 @@ def flow_periods(
 
     Summarised from per-segment sums and peaks, without joining back to the rows.
     """
-    return flow_period_summaries(readings, keys, ties, **params).drop("__run")
+    return flow_period_summaries(readings, keys, ties, **params)
 
 
 def summarize_periods(periods: DataFrame, series: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,4 +42,4 @@ def flow_totals(
     readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, ties: Sequence[str] = UPLINK_TIES, **params
 ) -> DataFrame:
     """Per series with readings: period count, leaked volume and mean period length."""
-    return summarize_periods(flow_periods(readings, keys, ties, **params), series_list(readings, keys), keys)
+    return summarize_periods(flow_run_totals(readings, keys, ties, **params), series_list(readings, keys), keys)

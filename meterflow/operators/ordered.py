@@ -11,6 +11,9 @@ work in two levels:
    carries what crosses from one timestamp to the next: the previous reading,
    the last few volumes, or whether a flow run is still open.
 
+Windows, aggregates and joins all use one never-null column, ``__series``, so the
+rows are shuffled once and only the summary is moved to them.
+
 The result equals the single-window definition exactly; tests check that
 against a direct per-series window on small data.
 """
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow import DEFAULT_KEYS, UPLINK_TIES
-from meterflow.functions.series import join_on, keep_where
+from meterflow.functions.series import keep_where
 from meterflow.functions.thresholds import exceeds
 
 
@@ -35,12 +38,22 @@ ROLLING_WINDOW = 6
 SPIKE_SIGMAS = 3.0
 
 
-def _in_group(keys: Sequence[str], ties: Sequence[str]) -> Window:
-    return Window.partitionBy(*keys, "timestamp").orderBy(*ties)
+def _with_series(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The readings with their key columns as one value, which is equal to itself where a key is null."""
+    return readings.withColumn("__series", F.struct(*keys))
+
+
+def _in_group(ties: Sequence[str]) -> Window:
+    return Window.partitionBy("__series", "timestamp").orderBy(*ties)
+
 
+def _across_groups() -> Window:
+    return Window.partitionBy("__series").orderBy("timestamp")
 
-def _across_groups(keys: Sequence[str]) -> Window:
-    return Window.partitionBy(*keys).orderBy("timestamp")
+
+def _with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Attach each group's summary. It has a row per series and hour: too many to broadcast, whatever the size estimate says."""
+    return rows.join(summary.hint("merge"), ["__series", "timestamp"])
 
 
 def _hours_between(later: Column, earlier: Column) -> Column:
@@ -51,19 +64,22 @@ def reading_deltas(
     readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, ties: Sequence[str] = UPLINK_TIES
 ) -> DataFrame:
     """Hours and volume change since the previous reading of the series (null for the first)."""
-    wg = _in_group(keys, ties)
-    rows = readings.withColumn("__k", F.row_number().over(wg)).withColumn("__prev_v", F.lag(F.col("volume_m3")).over(wg))
-    groups = rows.groupBy(*keys, "timestamp").agg(F.max_by(F.col("volume_m3"), F.col("__k")).alias("__last_v"))
-    wt = _across_groups(keys)
+    wg = _in_group(ties)
+    rows = (
+        _with_series(readings, keys)
+        .withColumn("__k", F.row_number().over(wg))
+        .withColumn("__prev_v", F.lag(F.col("volume_m3")).over(wg))
+    )
+    groups = rows.groupBy("__series", "timestamp").agg(F.max_by(F.col("volume_m3"), F.col("__k")).alias("__last_v"))
+    wt = _across_groups()
     carry = groups.select(
-        *keys,
+        "__series",
         "timestamp",
         F.lag("timestamp").over(wt).alias("__prev_ts"),
         F.lag("__last_v").over(wt).alias("__prev_last_v"),
     )
-    joined = join_on(rows, carry, [*keys, "timestamp"])
     first = F.col("__k") == 1
-    return joined.select(
+    return _with_summary(rows, carry).select(
         *readings.columns,
         F.when(first, _hours_between(F.col("timestamp"), F.col("__prev_ts"))).otherwise(F.lit(0.0)).alias("time_diff_hours"),
         (F.col("volume_m3") - F.when(first, F.col("__prev_last_v")).otherwise(F.col("__prev_v"))).alias("volume_diff"),
@@ -86,27 +102,28 @@ def rolling_windows(
     if window < 1:
         raise ValueError("window must be at least 1")
     back = window - 1
-    wg = _in_group(keys, ties)
+    wg = _in_group(ties)
     rows = (
-        readings.withColumn("__k", F.row_number().over(wg))
+        _with_series(readings, keys)
+        .withColumn("__k", F.row_number().over(wg))
         .withColumn("__n", F.count(F.lit(1)).over(wg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
         .withColumn("__in", F.collect_list(F.col("volume_m3")).over(wg.rowsBetween(-back, 0)))
     )
     if back == 0:
-        return rows.withColumn("__frame", F.col("__in")).drop("__k", "__n", "__in")
+        return rows.withColumn("__frame", F.col("__in")).drop("__series", "__k", "__n", "__in")
     tails = rows.where(F.col("__k") == F.col("__n")).select(
-        *keys, "timestamp", _last_n(F.col("__in"), back).alias("__tail")
+        "__series", "timestamp", _last_n(F.col("__in"), back).alias("__tail")
     )
-    wt = _across_groups(keys)
+    wt = _across_groups()
     carry = tails.select(
-        *keys,
+        "__series",
         "timestamp",
         _last_n(F.flatten(F.collect_list("__tail").over(wt.rowsBetween(-back, -1))), back).alias("__carry"),
     )
-    joined = join_on(rows, carry, [*keys, "timestamp"])
+    joined = _with_summary(rows, carry)
     missing = F.lit(window) - F.size("__in")
     frame = F.when(missing > 0, F.concat(_last_n(F.col("__carry"), missing), F.col("__in"))).otherwise(F.col("__in"))
-    return joined.withColumn("__frame", frame).drop("__k", "__n", "__in", "__carry")
+    return joined.withColumn("__frame", frame).drop("__series", "__k", "__n", "__in", "__carry")
 
 
 def _frame_mean(frame: Column) -> Column:
@@ -159,38 +176,80 @@ def flow_segments(
     threshold: float = FLOW_THRESHOLD,
     max_gap_hours: float = FLOW_MAX_GAP_HOURS,
 ) -> tuple[DataFrame, DataFrame]:
-    """Rows tagged with their segment, and the segments chained into runs.
+    """Rows tagged with their segment, and the segments with the number of their run.
 
     Within a timestamp group the low readings cut the rows into segments
     (``__seg`` counts the lows up to a row); a group's first segment continues
     the previous group's last segment when that one holds high readings and
-    lies within the gap. The segment table carries each segment's high count,
-    volume sum and peak, so periods can be summarised without the rows.
+    lies within the gap. Runs are numbered per series from one record per group:
+    how many lows it has and whether it ends in high readings.
     """
     high = F.col("volume_m3") > F.lit(threshold)
-    wg = _in_group(keys, ties)
-    rows = readings.withColumn("__high", high).withColumn(
-        "__seg", F.sum(F.when(high, 0).otherwise(1)).over(wg.rowsBetween(Window.unboundedPreceding, 0))
+    wg = _in_group(ties)
+    rows = (
+        _with_series(readings, keys)
+        .withColumn("__high", high)
+        .withColumn("__seg", F.sum(F.when(high, 0).otherwise(1)).over(wg.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    # Rows are already clustered by (series, timestamp), so this aggregate adds no
-    # shuffle. A low reading is counted with the segment that starts after it, so
-    # every segment index of a group has a row, empty segments included.
+    # A low reading is counted with the segment that starts after it, so the last
+    # segment of a group always has a row, even when it holds no high reading.
     hv = F.when(F.col("__high"), F.col("volume_m3"))
-    segments = rows.groupBy(*keys, "timestamp", "__seg").agg(
+    segments = rows.groupBy("__series", "timestamp", "__seg").agg(
         F.count_if("__high").alias("__seg_n"), F.sum(hv).alias("__seg_sum"), F.max(hv).alias("__seg_max")
     )
-    ws = Window.partitionBy(*keys).orderBy("timestamp", "__seg")
-    prev_ts = F.lag("timestamp").over(ws)
-    prev_n = F.lag("__seg_n").over(ws)
-    continues = (
-        (F.col("__seg") == 0)
-        & F.coalesce(prev_n > 0, F.lit(False))
-        & F.coalesce(_hours_between(F.col("timestamp"), prev_ts) <= max_gap_hours, F.lit(False))
+    groups = segments.groupBy("__series", "timestamp").agg(
+        F.max("__seg").alias("__lows"), F.max_by("__seg_n", "__seg").alias("__open_n")
+    )
+    wt = _across_groups()
+    continues = F.coalesce(
+        (F.lag("__open_n").over(wt) > 0) & (_hours_between(F.col("timestamp"), F.lag("timestamp").over(wt)) <= max_gap_hours),
+        F.lit(False),
     )
-    chained = segments.withColumn("__starts", F.when(continues, 0).otherwise(1)).withColumn(
-        "__run", F.sum("__starts").over(ws.rowsBetween(Window.unboundedPreceding, 0))
+    started = groups.withColumn("__started", F.when(continues, 0).otherwise(1) + F.col("__lows"))
+    first_run = F.sum("__started").over(wt.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__lows")
+    numbered = started.select("__series", "timestamp", first_run.alias("__first_run"))
+    runs = _with_summary(segments, numbered).withColumn("__run", F.col("__first_run") + F.col("__seg"))
+    return rows, runs.drop("__first_run")
+
+
+def _long_runs(segments: DataFrame, min_readings: int) -> DataFrame:
+    """The runs that are periods, with their totals."""
+    at = F.when(F.col("__seg_n") > 0, F.col("timestamp"))
+    runs = segments.groupBy("__series", "__run").agg(
+        F.min(at).alias("start_time"),
+        F.max(at).alias("end_time"),
+        F.sum("__seg_n").alias("duration_hours"),
+        F.sum("__seg_sum").alias("total_volume"),
+        F.max("__seg_max").alias("max_volume"),
     )
-    return rows, chained
+    return runs.where(F.col("duration_hours") >= min_readings)
+
+
+def _numbered(periods: DataFrame) -> DataFrame:
+    """Periods with ``period_id`` 1, 2, ... in time order per series; those that start together are counted as one record."""
+    starts = periods.groupBy("__series", "start_time").agg(F.count(F.lit(1)).alias("__together"))
+    order = Window.partitionBy("__series").orderBy("start_time")
+    before = starts.select("__series", "start_time", (F.sum("__together").over(order) - F.col("__together")).alias("__before"))
+    place = F.row_number().over(Window.partitionBy("__series", "start_time").orderBy("__run"))
+    placed = periods.withColumn("__place", place).join(before, ["__series", "start_time"])
+    return placed.withColumn("period_id", (F.col("__before") + F.col("__place")).cast("int")).drop("__before", "__place")
+
+
+def flow_run_totals(
+    readings: DataFrame,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    ties: Sequence[str] = UPLINK_TIES,
+    threshold: float = FLOW_THRESHOLD,
+    max_gap_hours: float = FLOW_MAX_GAP_HOURS,
+    min_readings: int = FLOW_MIN_READINGS,
+) -> DataFrame:
+    """One row per period with its ``duration_hours`` (readings) and ``total_volume``, for totals that need no numbering."""
+    _, segments = flow_segments(readings, keys, ties, threshold, max_gap_hours)
+    return _long_runs(segments, min_readings).select(*_keys_of_series(keys), "duration_hours", "total_volume")
+
+
+def _keys_of_series(keys: Sequence[str]) -> list[Column]:
+    return [F.col("__series").getField(k).alias(k) for k in keys]
 
 
 def flow_period_summaries(
@@ -202,22 +261,9 @@ def flow_period_summaries(
     min_readings: int = FLOW_MIN_READINGS,
 ) -> DataFrame:
     """One row per period: ``period_id``, start, end, readings, volume and peak, from segments alone."""
-    _, chained = flow_segments(readings, keys, ties, threshold, max_gap_hours)
-    has_high = F.col("__seg_n") > 0
-    runs = (
-        chained.groupBy(*keys, "__run")
-        .agg(
-            F.min(F.when(has_high, F.col("timestamp"))).alias("start_time"),
-            F.max(F.when(has_high, F.col("timestamp"))).alias("end_time"),
-            F.sum("__seg_n").alias("duration_hours"),
-            F.sum("__seg_sum").alias("total_volume"),
-            F.max("__seg_max").alias("max_volume"),
-        )
-        .where(F.col("duration_hours") >= min_readings)
-    )
-    numbered = runs.withColumn("period_id", F.row_number().over(Window.partitionBy(*keys).orderBy("__run")).cast("int"))
-    return numbered.select(
-        *keys,
+    _, segments = flow_segments(readings, keys, ties, threshold, max_gap_hours)
+    return _numbered(_long_runs(segments, min_readings)).select(
+        *_keys_of_series(keys),
         "period_id",
         "start_time",
         "end_time",
@@ -225,7 +271,6 @@ def flow_period_summaries(
         "total_volume",
         (F.col("total_volume") / F.col("duration_hours")).alias("avg_volume_per_hour"),
         "max_volume",
-        "__run",
     )
 
 
@@ -242,22 +287,12 @@ def flow_period_members(
     A run is a maximal sequence of readings above ``threshold`` each at most
     ``max_gap_hours`` after the previous; a low reading or a longer gap ends it.
     Runs of at least ``min_readings`` readings are periods, an open one included.
-    Segments, not rows, are chained (see ``flow_segments``); member rows are
-    found by joining back on their segment.
+    Member rows are found by joining back on their segment.
     """
-    rows, chained = flow_segments(readings, keys, ties, threshold, max_gap_hours)
-    runs = (
-        chained.groupBy(*keys, "__run")
-        .agg(F.sum("__seg_n").alias("__run_n"))
-        .where(F.col("__run_n") >= min_readings)
-    )
-    periods = runs.withColumn("period_id", F.row_number().over(Window.partitionBy(*keys).orderBy("__run")))
-    segment_periods = join_on(
-        chained.where(F.col("__seg_n") > 0).select(*keys, "timestamp", "__seg", "__run"), periods, [*keys, "__run"]
-    )
-    members = join_on(
-        rows.where("__high"),
-        segment_periods.select(*keys, "timestamp", "__seg", F.col("period_id").cast("int")),
-        [*keys, "timestamp", "__seg"],
+    rows, segments = flow_segments(readings, keys, ties, threshold, max_gap_hours)
+    periods = _numbered(_long_runs(segments, min_readings)).select("__series", "__run", "period_id")
+    placed = segments.where(F.col("__seg_n") > 0).join(periods, ["__series", "__run"])
+    members = rows.where("__high").join(
+        placed.select("__series", "timestamp", "__seg", "period_id").hint("merge"), ["__series", "timestamp", "__seg"]
     )
-    return members.drop("__high", "__seg")
+    return members.select(*readings.columns, "period_id")

@@ -48,12 +48,13 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def fleet_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings table every detector reads: decoded once and stored for the job.
+    """The readings table every detector reads: decoded once and written as Parquet for the job.
 
-    Jobs that read the readings in one pass (a single aggregate) decode them
-    directly instead; storing pays off only when several branches read them.
+    Each branch then scans only the columns it uses. Jobs that read the readings in one
+    pass (a single aggregate) decode them directly instead; storing pays off only when
+    several branches read them.
     """
-    return stored(decoded_readings(spark, data_dir))
+    return _written(spark, decoded_readings(spark, data_dir), "readings")
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
