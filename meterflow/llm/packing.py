@@ -40,16 +40,28 @@ def _pieces(tokenizer: str, capacity: int, end_id: int):
     return run
 
 
+def best_fit(lengths: list[int], counts: dict[int, int], room: int) -> list[int]:
+    """The filling that always takes the longest piece that still fits; as many of a length at once as fit and are left."""
+    filling: list[int] = []
+    at = bisect_right(lengths, room)
+    while at:
+        length = lengths[at - 1]
+        copies = min(counts[length], room // length)
+        filling += [length] * copies
+        room -= copies * length
+        at = bisect_right(lengths, room, 0, at - 1)
+    return filling
+
+
 def complete_bin(lengths: list[int], counts: dict[int, int], room: int, effort: int = 2000) -> list[int]:
     """The lengths that fill ``room`` best, longest first; ``lengths`` is sorted and has those left.
 
-    Best fit (always the longest piece that still fits) gives the first incumbent. The search
-    then tries shorter first choices. A filling that could swap a piece for a longer one is
-    dominated and never built; a branch ends when its least possible waste is no better than the
-    incumbent's. ``effort`` bounds the branches tried for one sequence; the incumbent stands then.
+    Best fit (always the longest piece that still fits) gives the first incumbent, however many
+    pieces it has. The search then tries shorter first choices. ``effort`` bounds the branches
+    tried for one sequence; the incumbent stands then.
     """
-    best: list[int] = []
-    least = room + 1
+    best = best_fit(lengths, counts, room)
+    least = room - sum(best)
     tried = 0
     stack: list[tuple[list[int], int, int]] = [([], room, room)]
     while stack and least and tried < effort:

@@ -50,6 +50,11 @@ def test_plan_uses_every_piece(lengths):
     assert sum(times for times, _ in plan) <= 1.01 * best + 1
 
 
+@pytest.mark.parametrize(("counts", "sequences"), [({1: 5000}, 3), ({1: 2500, 2047: 1}, 3), ({1: 9000, 2: 9000}, 14)])
+def test_plan_fills_sequences_with_thousands_of_short_pieces(counts, sequences):
+    assert sum(times for times, _ in packing_plan(counts, 2048)) == sequences
+
+
 def test_packed_pieces_hold_the_documents(spark):
     draw = random.Random(2)
     rows = [(i, " ".join(draw.choice(["tea", "coffee,", "water"]) for _ in range(draw.randrange(0, 60)))) for i in range(200)]
