@@ -4,7 +4,8 @@ The CGK random walk copies a word sequence while it repeats some words at random
 lets two sequences with few edits fall back into step. Sequences close in edit distance thus
 agree at most places of their embeddings, and a few sampled places serve as a hash key. Each
 repetition has its own walk and its own places; an item is a candidate wherever one repetition
-agrees. Candidates are then compared exactly, word by word.
+agrees. Long items with many edits agree less often, so each length gets as many repetitions as
+its edited copies need to be found. Candidates are then compared exactly, word by word.
 """
 
 from __future__ import annotations
@@ -48,6 +49,20 @@ def embed(words: np.ndarray, tossed: list[np.ndarray], ends: np.ndarray, starts:
     return keys
 
 
+def edited_copies(n_words: int, edits: int, n_copies: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random texts and a copy of each after replaced, added and dropped words, all in turn; and where each begins."""
+    draw = np.random.default_rng(n_words)
+    texts = []
+    for _ in range(n_copies):
+        text = draw.integers(1, 1 << 63, n_words).tolist()
+        copy = list(text)
+        for kind, place, word in zip(draw.integers(3, size=edits), draw.random(edits), draw.integers(1, 1 << 63, edits).tolist(), strict=True):
+            at = int(place * len(copy))
+            copy[at : at + (kind != 1)] = [word] if kind < 2 else []
+        texts += [text, copy]
+    return np.array([word for text in texts for word in text], np.uint64), np.cumsum([0, *map(len, texts)])
+
+
 def prefix_distance(item: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least edit distance between the item and a prefix of each row of texts, and that prefix's length."""
     columns = np.arange(texts.shape[1] + 1)
@@ -73,7 +88,10 @@ class _Length:
 class ItemIndex:
     """Finds items in word sequences up to ``edit_percent`` word edits."""
 
-    def __init__(self, ids: list[int], texts: list[str], edit_percent: int = 15, least_words: int = 8, repetitions: int = 12, places: int = 3):
+    def __init__(
+        self, ids: list[int], texts: list[str], edit_percent: int = 15, least_words: int = 8, repetitions: int = 16, places: int = 3, recall: float = 0.98
+    ):
+        """Each length gets ``repetitions``, and more until ``recall`` of its copies with the most edits allowed are found."""
         words, bounds = hash_words(pa.array(texts, pa.string()), lower=True, plain=True)
         self.percent = edit_percent
         self.items = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -84,15 +102,22 @@ class ItemIndex:
             if len(item) >= least_words:
                 groups[int(np.log(len(item)) / np.log(1.2))].append(i)
         draw = np.random.default_rng(7)
-        self.lengths, self.repetitions = [], repetitions
-        self.longest = max([int(1.5 * len(item)) for item in self.items], default=0)
-        tossed = [coins(words, seed, self.longest) for seed in range(repetitions)]
+        self.lengths = []
         for members in groups.values():
             sizes = [len(self.items[i]) for i in members]
             group = _Length(min(sizes), max(sizes) * edit_percent // 100, [], [], [])
-            for repetition in range(repetitions):
-                steps = np.sort(draw.choice(int(1.5 * group.shortest), places, replace=False))
-                keys = embed(words, tossed[repetition], bounds[1:][members], bounds[:-1][members], steps)
+            own, ends = np.concatenate([self.items[i] for i in members]), np.cumsum(sizes)
+            # the shortest text that may have so many edits is the hardest to find
+            hardest = max(group.shortest, -(-100 * group.edits // max(edit_percent, 1)))
+            trial, begins = edited_copies(hardest, group.edits, 400)
+            missed = np.ones(400, bool)
+            while len(group.steps) < repetitions or missed.mean() > 1 - recall:
+                if len(group.steps) == 2000:
+                    raise ValueError(f"items of {hardest} words cannot be found after {group.edits} edits; lower edit_percent")
+                seed, steps = len(group.steps), np.sort(draw.choice(int(1.5 * group.shortest), places, replace=False))
+                tried = embed(trial, coins(trial, seed, steps[-1]), begins[1:], begins[:-1], steps)
+                missed &= tried[::2] != tried[1::2]
+                keys = embed(own, coins(own, seed, steps[-1]), ends, ends - sizes, steps)
                 order = np.argsort(keys, kind="stable")
                 group.steps.append(steps)
                 group.keys.append(keys[order])
@@ -106,17 +131,19 @@ class ItemIndex:
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         strange = np.append(0, np.cumsum(self.vocabulary[at] != words))
         ends = bounds[1:][owners(bounds, np.arange(len(words)))]
-        tossed = [coins(words, seed, self.longest) for seed in range(self.repetitions)]
-        pairs = []
+        searched = []
         for group in self.lengths:
             # a word that no item has costs an edit, so a match can hold few of them
             inside = np.minimum(np.arange(len(words)) + group.shortest - group.shortest * self.percent // 100, ends)
             starts = np.flatnonzero(strange[inside] - strange[:-1] <= group.edits)
             starts = starts[ends[starts] - starts >= group.shortest - group.edits]
-            if not len(starts):
-                continue
-            for repetition, (steps, keys, holders) in enumerate(zip(group.steps, group.keys, group.holders, strict=True)):
-                found = embed(words, tossed[repetition], ends[starts], starts, steps)
+            if len(starts):
+                searched.append((group, starts))
+        pairs = []
+        for repetition in range(max([len(group.steps) for group, _ in searched], default=0)):
+            active = [(group, starts) for group, starts in searched if repetition < len(group.steps)]
+            for (group, starts), found in zip(active, self._keys(words, ends, active, repetition), strict=True):
+                keys, holders = group.keys[repetition], group.holders[repetition]
                 low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
                 many = high - low
                 hit = np.repeat(np.arange(len(starts)), many)
@@ -124,6 +151,26 @@ class ItemIndex:
                 pairs.append(np.stack([holders[which], starts[hit]], axis=1))
         return self._verified(words, bounds, ends, np.unique(np.concatenate(pairs), axis=0)) if pairs else []
 
+    @staticmethod
+    def _keys(words: np.ndarray, ends: np.ndarray, active: list[tuple[_Length, np.ndarray]], repetition: int) -> list[np.ndarray]:
+        """What :func:`embed` gives for the starts of each length; a start is walked once for all lengths."""
+        used = np.zeros(len(words), bool)
+        for _, starts in active:
+            used[starts] = True
+        at, place = np.flatnonzero(used), np.cumsum(used) - 1
+        last, rows = ends[at], [place[starts] for _, starts in active]
+        keys = [np.zeros(len(starts), np.uint64) for _, starts in active]
+        stops = sorted((int(step), i) for i, (group, _) in enumerate(active) for step in group.steps[repetition])
+        tossed = coins(words, repetition, stops[-1][0])
+        done = 0
+        for step, i in stops:
+            for k in range(done, step):
+                at += (tossed[k // 64].take(at) & np.uint64(1 << k % 64)) != 0
+            done = step
+            here = at[rows[i]]
+            keys[i] = mix(keys[i] ^ np.where(here < last[rows[i]], words[np.minimum(here, len(words) - 1)], _PAD))
+        return keys
+
     def _verified(self, words: np.ndarray, bounds: np.ndarray, ends: np.ndarray, pairs: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for i in np.unique(pairs[:, 0]):
@@ -145,8 +192,9 @@ _MATCH = {"item_id": "long", "distance": "long", "first_word": "long", "n_words"
 
 
 def _search(items: list[tuple[int, str]], edit_percent: int):
+    index = ItemIndex([i for i, _ in items], [t for _, t in items], edit_percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex([i for i, _ in items], [t for _, t in items], edit_percent)
         for part in slices(batches):
             found = index.find(*hash_words(part.column("text"), lower=True, plain=True))
             columns = list(zip(*found, strict=True)) or [[]] * 5
@@ -183,7 +231,7 @@ def find_benchmark_items(
     Returns one row for each document and item: the document's id, ``item_id``, ``distance`` (in
     words), ``first_word`` and ``n_words`` of the best matching passage. Case and ASCII punctuation do
     not count. Items of under eight words are not searched for. The search proposes a passage at
-    the edit limit with a probability of over 0.95, exact copies always.
+    the edit limit with a probability of over 0.95, whatever the item's length, exact copies always.
 
     The benchmark is the query set: all documents are searched once for every ``block_items`` items.
     Null and empty texts hold and match nothing. Repeated documents give repeated rows, repeated
@@ -200,8 +248,9 @@ def find_benchmark_items(
 
 
 def _clean(items: list[tuple[int, str]], edit_percent: int):
+    index = ItemIndex([i for i, _ in items], [t for _, t in items], edit_percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex([i for i, _ in items], [t for _, t in items], edit_percent)
         for part in slices(batches, "__text"):
             kept = np.ones(len(part), bool)
             kept[[m[0] for m in index.find(*hash_words(part.column("__text"), lower=True, plain=True))]] = False

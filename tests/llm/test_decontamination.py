@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
-from meterflow.llm.decontamination import find_benchmark_items, without_benchmark_items
+import pyarrow as pa
+import pytest
+
+from meterflow.llm.decontamination import ItemIndex, find_benchmark_items, without_benchmark_items
+from meterflow.llm.words import hash_words
 
 
 def edited(words, edits, draw):
@@ -55,6 +59,16 @@ def test_finds_edited_items(spark):
         assert len(got) >= 0.95 * len(expected)
 
 
+@pytest.mark.parametrize("n_words", [14, 20, 40, 59, 100, 200, 300])
+def test_finds_items_of_any_length_at_the_edit_limit(n_words):
+    draw = random.Random(n_words)
+    items = [[f"w{draw.randrange(3000)}" for _ in range(n_words)] for _ in range(100)]
+    index = ItemIndex(list(range(100)), [" ".join(item) for item in items])
+    texts = [" ".join(edited(item, n_words * 15 // 100, draw)) for item in items]
+    found = {(text, item) for text, item, *_ in index.find(*hash_words(pa.array(texts), lower=True, plain=True))}
+    assert sum((i, i) in found for i in range(100)) >= 95
+
+
 def test_odd_rows(spark):
     item = "one two three four five six seven eight nine ten"
     documents = spark.createDataFrame(
