@@ -2,8 +2,8 @@
 
 Two copies of a licence differ in case, punctuation, line breaks, copyright lines and British
 or American spelling. The canonical form drops all of these, so equal licences have equal
-digests and a hash join finds them. Whole texts are looked up: the whole document, and each of
-its paragraphs and lines as a text of its own, since notices often stand above other text.
+digests and a hash join finds them. Every run of whole lines is looked up that begins with the
+first word of a known text and has as many words, since licences often stand above other text.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ _SAME = {a.encode(): b.encode() for a, b in EQUIVALENT.items()}
 _COPYRIGHT_LINE = re.compile(rb"^[^\w\n]*(?:copyright\b(?! holder| notice)|\(c\)|\xc2\xa9).*$", re.I | re.M)
 _MARKS = re.compile("|".join("‘’“”‐‑–—•…").encode())
 _BLANK = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
-_PARAGRAPH = re.compile(rb"\n[ \t\r]*\n\s*")
+_TERMS = re.compile(r"^\s*END OF TERMS AND CONDITIONS\s*$", re.M)
+_PREAMBLE = re.compile(r"^\s*Preamble\s*$", re.M)
 
 
 def bare_words(text: bytes) -> list[bytes]:
@@ -63,38 +64,52 @@ def digest(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join([_SAME.get(word, word) for word in words])).hexdigest()
 
 
+def usual_parts(text: str) -> set[str]:
+    """A licence as stored, without the advice after its terms, and without the title and address before its preamble."""
+    end = _TERMS.search(text)
+    if not end:
+        return {text}
+    start = _PREAMBLE.search(text)
+    begins = {0, start.start() if start else 0}
+    return {text, *(text[a:b] for a in begins for b in (end.start(), end.end()))}
+
+
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Rows (digest, words, license) of the built-in texts and notices, or of (text, license) pairs given."""
+    """Rows (digest, first, words, license), with the first word and their number, of the built-in texts and notices, or of (text, license) pairs given."""
     if texts is None:
         folder = files("meterflow.llm") / "known_licenses"
-        stored = [(f.read_text(encoding="utf-8"), f.name.removesuffix(".txt").removesuffix("-notice")) for f in folder.iterdir() if f.name.endswith(".txt")]
-        texts = NOTICES + stored
-    rows = {(digest(words), len(words), name) for text, name in texts if (words := bare_words(text.encode()))}
-    return spark.createDataFrame(sorted(rows), "digest string, words int, license string")
-
-
-def _texts(text: bytes) -> Iterator[tuple[bytes, bool]]:
-    """The whole text, its paragraphs and its lines; the second value marks the whole text."""
-    yield text, True
-    if b"\n" in text.strip():
-        paragraphs = _PARAGRAPH.split(text)
-        if len(paragraphs) > 1:
-            yield from ((p, False) for p in paragraphs)
-        yield from ((line, False) for line in text.split(b"\n") if line)
-
-
-def _digests(sizes: set[int]):
-    """Digests of the texts that have as many words as some known licence; others equal none."""
+        stored = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+        # what follows "_" tells apart several wordings of one licence
+        texts = NOTICES + [(part, name.removesuffix("-notice").partition("_")[0]) for name, text in stored.items() for part in usual_parts(text)]
+    rows = {(digest(words), _SAME.get(words[0], words[0]).decode(), len(words), name) for text, name in texts if (words := bare_words(text.encode()))}
+    return spark.createDataFrame(sorted(rows), "digest string, first string, words int, license string")
+
+
+def _runs(text: bytes, sizes: dict[bytes, list[int]]) -> Iterator[tuple[list[bytes], bool]]:
+    """The words of each run of lines that may be a known text; the second value marks the whole text."""
+    words: list[bytes] = []
+    begins = []
+    for line in text.split(b"\n"):
+        if found := bare_words(line):
+            begins.append(len(words))
+            words += found
+    ends = {*begins, len(words)}
+    for a in begins:
+        for size in sizes.get(_SAME.get(words[a], words[a]), ()):
+            if a + size in ends:
+                yield words[a : a + size], size == len(words)
+
+
+def _digests(sizes: dict[bytes, list[int]]):
+    """Digests of the runs of lines that begin like some known licence and have as many words; others equal none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             found = []
             for text in part.column("text").to_pylist():
-                own = {}
-                for piece, whole in _texts((text or "").encode()):
-                    words = bare_words(piece)
-                    if len(words) in sizes:
-                        own.setdefault(digest(words), whole)
+                own: dict[str, bool] = {}
+                for words, whole in _runs((text or "").encode(), sizes):
+                    own.setdefault(digest(words), whole)
                 found.append([{"digest": d, "whole": w} for d, w in own.items()])
             kind = pa.list_(pa.struct([("digest", pa.string()), ("whole", pa.bool_())]))
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, kind)], ["id", "found"])
@@ -103,7 +118,7 @@ def _digests(sizes: set[int]):
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The known licences that each document holds as a whole text, paragraph or line.
+    """The known licences that each document holds on lines of their own.
 
     Returns one row for each id: ``licenses`` (sorted names, empty where none is found) and
     ``is_license`` (whether the whole document is one). ``known`` has the columns of
@@ -113,7 +128,9 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None, id_colum
     An empty table gives an empty result.
     """
     known = known if known is not None else known_licenses(documents.sparkSession)
-    sizes = {r.words for r in known.select("words").distinct().collect()}  # a few word counts
+    sizes: dict[bytes, list[int]] = {}
+    for r in known.select("first", "words").distinct().collect():  # a few for each known text
+        sizes.setdefault(r.first.encode(), []).append(r.words)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     each = texts.mapInArrow(_digests(sizes), "id long, found array<struct<digest:string,whole:boolean>>")
     rows = each.select("id", F.explode_outer("found").alias("text")).select("id", "text.*")

@@ -31,3 +31,16 @@ def test_given_licenses(spark):
     documents = spark.createDataFrame([(1, "Use it; but ask."), (2, "All rights reserved.")], "doc_id long, text string")
     known = known_licenses(spark, [("use it but ask", "ask-first"), ("", "nothing")])
     assert {r.doc_id: r.licenses for r in scan_licenses(documents, known).collect()} == {1: ["ask-first"], 2: []}
+
+
+def test_full_texts_and_licenses_above_other_text(spark):
+    folder = files("meterflow.llm") / "known_licenses"
+    text = {name: (folder / f"{name}.txt").read_text() for name in ("MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-3-Clause")}
+    rows = [(i, t) for i, t in enumerate(text.values())]
+    rows += [(10, text["MIT"] + "\n\nThe program\n\nreads meters."), (11, "Notes\n\n" + text["BSD-3-Clause"] + "\nmore")]
+    rows += [(12, text["GPL-2.0"].split("How to Apply")[0]), (13, text["GPL-2.0"].replace("51 Franklin Street, Fifth Floor", "59 Temple Place"))]
+    got = {r.doc_id: (r.licenses, r.is_license) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, name in enumerate(text):
+        assert name in got[i][0] and got[i][1]
+    assert got[10] == (["MIT"], False) and got[11] == (["BSD-3-Clause"], False)
+    assert got[12] == (["GPL-2.0"], True) and "GPL-2.0" in got[13][0]
