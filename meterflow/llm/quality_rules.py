@@ -3,6 +3,8 @@
 Each language's reference is the mean histogram of its own documents, taken over the whole
 corpus: once over character classes, once over common words. A document is compared with every
 reference by the Jensen-Shannon distance (base 2, from 0 to 1) and judged by the nearest one.
+Languages without a list of common words here take theirs from the corpus; only their own
+documents are compared with them, so that a few odd documents cannot excuse those of others.
 Short documents have noisy histograms and are not compared.
 """
 
@@ -14,13 +16,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.words import SPACE, hash_words, owners, slices, text_bytes, window_hashes
 
-# frequent function words of each language that has a reference
+# frequent function words; other languages' are counted in the corpus
 COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als".split(),
     "en": "the of and to in a is that for it as was with be by on not he this are".split(),
@@ -29,7 +30,6 @@ COMMON_WORDS = {
 }
 SYMBOLS = b"#*$%&|<>"
 
-_VOCABULARY = sorted({w for words in COMMON_WORDS.values() for w in words})
 _ANY = "*"  # the reference over all languages' documents, for character classes only
 
 
@@ -63,15 +63,32 @@ class Limits:
     word_distance: float = 0.32
 
 
-def _common_words(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def language_of(tag: Column) -> Column:
+    """The language of a tag such as ``en``, ``EN`` or ``en-US``; null where the tag names none."""
+    code = F.lower(F.regexp_extract(tag, r"^\s*([A-Za-z]{2,3})(?:[-_].*)?\s*$", 1))
+    return F.when(code != "", code)
+
+
+def corpus_words(texts: DataFrame) -> list[str]:
+    """The listed common words, and for each other language the 20 words that most of its documents hold."""
+    words = {w for listed in COMMON_WORDS.values() for w in listed}
+    others = texts.where(F.col("lang").isNotNull() & ~F.col("lang").isin(*COMMON_WORDS))
+    if not others.select("lang").isEmpty():
+        held = others.select("lang", F.explode(F.array_distinct(F.split(F.lower("text"), r"[ \t\n\x0b\f\r]+"))).alias("word")).where("word != ''")
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+        words |= {r.word for r in held.groupBy("lang", "word").count().withColumn("rank", rank).where("rank <= 20").collect()}
+    return sorted(words)
+
+
+def _common_words(hashes: np.ndarray, bounds: np.ndarray, vocabulary: list[str]) -> np.ndarray:
     """Counts of each text's common words, with or without a capital, and of all its others."""
-    forms = [(form, i) for i, w in enumerate(_VOCABULARY) for form in {w, w.capitalize(), w.upper()}]
+    forms = [(form, i) for i, w in enumerate(vocabulary) for form in {w, w.capitalize(), w.upper()}]
     known, _ = hash_words(pa.array([f for f, _ in forms]))
     order = np.argsort(known)
     known, index = known[order], np.array([i for _, i in forms])[order]
     at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    word = np.where(known[at] == hashes, index[at], len(_VOCABULARY)) if len(hashes) else np.zeros(0, np.int64)
-    width, n = len(_VOCABULARY) + 1, len(bounds) - 1
+    word = np.where(known[at] == hashes, index[at], len(vocabulary)) if len(hashes) else np.zeros(0, np.int64)
+    width, n = len(vocabulary) + 1, len(bounds) - 1
     return np.bincount(np.repeat(np.arange(n), np.diff(bounds)) * width + word, minlength=n * width).reshape(n, width)
 
 
@@ -99,29 +116,33 @@ def _repeated_lines(raw: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language, the summed histograms of this task's documents."""
-    totals: dict[tuple[str, str], np.ndarray] = {}
-    for part in slices(batches):
-        data, offsets = text_bytes(part.column("text"))
-        hashes, bounds = hash_words(part.column("text"))
-        full = np.diff(bounds) >= Limits.min_words
-        langs = np.array([x if x in COMMON_WORDS else "" for x in part.column("lang").to_pylist()])
-        for kind, counts in (("chars", _byte_counts(data, offsets) @ _CLASSES), ("words", _common_words(hashes, bounds))):
-            shares = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-            for lang in [*COMMON_WORDS, _ANY]:
-                chosen = shares[full & ((langs == lang) | (lang == _ANY))]
-                totals[lang, kind] = totals.get((lang, kind), 0) + chosen.sum(0)
-    rows = [(lang, kind, i, float(v)) for (lang, kind), values in totals.items() for i, v in enumerate(values)]
-    columns = zip(*rows, strict=True) if rows else ([],) * 4
-    types = (pa.string(), pa.string(), pa.int32(), pa.float64())
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["lang", "kind", "bin", "value"])
-
-
-def language_references(texts: DataFrame) -> dict[str, dict[str, np.ndarray]]:
-    """Mean histograms by kind (chars, words) and language; a few hundred numbers, whatever the corpus."""
+def _sums(vocabulary: list[str]):
+    """Per language, the summed histograms of a task's documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple[str, str], np.ndarray] = {}
+        for part in slices(batches):
+            data, offsets = text_bytes(part.column("text"))
+            hashes, bounds = hash_words(part.column("text"))
+            full = np.diff(bounds) >= Limits.min_words
+            langs = np.array([x or "" for x in part.column("lang").to_pylist()])
+            for kind, counts in (("chars", _byte_counts(data, offsets) @ _CLASSES), ("words", _common_words(hashes, bounds, vocabulary))):
+                shares = counts / np.maximum(counts.sum(1, keepdims=True), 1)
+                for lang in [*sorted({*langs.tolist()} - {""}), _ANY]:
+                    chosen = shares[full & ((langs == lang) | (lang == _ANY))]
+                    totals[lang, kind] = totals.get((lang, kind), 0) + chosen.sum(0)
+        rows = [(lang, kind, i, float(v)) for (lang, kind), values in totals.items() for i, v in enumerate(values)]
+        columns = zip(*rows, strict=True) if rows else ([],) * 4
+        types = (pa.string(), pa.string(), pa.int32(), pa.float64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["lang", "kind", "bin", "value"])
+
+    return run
+
+
+def language_references(texts: DataFrame, vocabulary: list[str]) -> dict[str, dict[str, np.ndarray]]:
+    """Mean histograms by kind (chars, words) and language; a few hundred numbers for each language, whatever the corpus."""
     found: dict[str, dict[str, np.ndarray]] = {"chars": {}, "words": {}}
-    parts = texts.mapInArrow(_sums, "lang string, kind string, bin int, value double")
+    parts = texts.mapInArrow(_sums(vocabulary), "lang string, kind string, bin int, value double")
     sums = parts.groupBy("lang", "kind", "bin").agg(F.sum("value").alias("value"))
     for row in sums.orderBy("lang", "kind", "bin").collect():
         found[row.kind].setdefault(row.lang, []).append(row.value)
@@ -139,16 +160,19 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
-def _nearest(counts: np.ndarray, references: dict[str, np.ndarray], least: int) -> np.ndarray:
+def _nearest(counts: np.ndarray, langs: np.ndarray, references: dict[str, np.ndarray], least: int) -> np.ndarray:
     """Distance from the nearest reference; NaN where there are too few counts or no reference."""
     total = counts.sum(1, keepdims=True)
-    if not references or not len(counts):
-        return np.full(len(counts), np.nan)
     shares = counts / np.maximum(total, 1)
-    return np.where(total[:, 0] >= least, np.min([jensen_shannon(shares, q) for q in references.values()], axis=0), np.nan)
+    nearest = np.full(len(counts), np.inf)
+    for lang, reference in references.items():
+        compared = np.full(len(counts), True) if lang in COMMON_WORDS or lang == _ANY else langs == lang
+        if compared.any():
+            nearest[compared] = np.minimum(nearest[compared], jensen_shannon(shares[compared], reference))
+    return np.where((total[:, 0] >= least) & np.isfinite(nearest), nearest, np.nan)
 
 
-def _judge(references: dict[str, dict[str, np.ndarray]], limits: Limits, names: list[str]):
+def _judge(references: dict[str, dict[str, np.ndarray]], vocabulary: list[str], limits: Limits, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "__text"):
             column = part.column("__text")
@@ -159,12 +183,10 @@ def _judge(references: dict[str, dict[str, np.ndarray]], limits: Limits, names:
             n_words, repeats = np.diff(bounds), again[bounds[1:]] - again[bounds[:-1]]
             raw = data.tobytes()
             failed = (n_words < limits.min_words) | (100 * repeats > limits.max_repeat_percent * n_words)
-            chars = _nearest(by_byte @ _CLASSES, references["chars"], limits.min_chars)
-            words = _nearest(_common_words(hashes, bounds), references["words"], limits.min_common)
-            # a language without a reference has no common words here: only those known or unnamed are compared
-            foreign = pc.fill_null(pc.invert(pc.is_in(part.column("__lang"), pa.array(list(COMMON_WORDS)))), False).to_numpy(zero_copy_only=False)
-            foreign &= part.column("__lang").is_valid().to_numpy(zero_copy_only=False)
-            strange = ~foreign & ((chars > limits.char_distance) | (words > limits.word_distance))
+            langs = np.array([x or "" for x in part.column("__lang").to_pylist()])
+            chars = _nearest(by_byte @ _CLASSES, langs, references["chars"], limits.min_chars)
+            words = _nearest(_common_words(hashes, bounds, vocabulary), langs, references["words"], limits.min_common)
+            strange = (chars > limits.char_distance) | (words > limits.word_distance)
             result = dict(zip(part.schema.names, part.columns, strict=True)) | {
                 "n_words": pa.array(n_words, pa.int64()),
                 "word_chars": pa.array(by_byte[:, _FIRST_BYTE & ~SPACE].sum(1), pa.int64()),
@@ -194,19 +216,22 @@ def judge_documents(
 
     ``base_failed`` rejects texts that are short or mostly repeat themselves; ``kept`` also needs
     both distances within their limits. A distance is null where the text is too short for it.
-    ``lang_column`` names each document's language for the references; documents of a language
-    without common words here are not compared, those with a null language are.
+    ``lang_column`` names each document's language for the references; ``EN`` and ``en-US`` count as
+    ``en``. Documents whose language is null or no language tag are compared with the references of
+    the languages in COMMON_WORDS. A language of very few documents has hardly more than each of them to compare it with.
 
     Null and empty texts have no words and fail. Repeated rows and null ids are judged like any
     other row. An empty table gives an empty result.
     """
     rest = [c for c in documents.columns if c != text_column and c not in MEASURES]
-    lang = F.col(lang_column).cast("string")
-    references = language_references(documents.select(F.col(text_column).alias("text"), lang.alias("lang")))
+    lang = language_of(F.col(lang_column).cast("string"))
+    texts = documents.select(F.col(text_column).alias("text"), lang.alias("lang"))
+    vocabulary = corpus_words(texts)
+    references = language_references(texts, vocabulary)
     named = documents.select(F.col(text_column).alias("__text"), lang.alias("__lang"), *[F.col(f"`{c}`") for c in rest])
     schema = named.drop("__lang").schema
     for name, kind in MEASURES.items():
         schema = schema.add(name, kind)
-    judged = named.mapInArrow(_judge(references, limits, schema.fieldNames()), schema)
+    judged = named.mapInArrow(_judge(references, vocabulary, limits, schema.fieldNames()), schema)
     order = [c for c in documents.columns if c not in MEASURES]
     return judged.select(*[F.col("__text" if c == text_column else f"`{c}`").alias(c) for c in order], *MEASURES)

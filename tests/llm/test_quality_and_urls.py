@@ -34,6 +34,20 @@ def test_quality_rules(spark):
     assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (7, 11, 3, 2, 0)
 
 
+def test_quality_rules_judge_every_language(spark):
+    draw = random.Random(4)
+    common = {"it": "di il che è per non sono della con una anche gli".split(), "ru": "и в не на что он с как это по но из".split()}
+    letters = {"it": "aeionrstl", "ru": "аеионрстл"}
+    text = lambda lang: " ".join(draw.choice(common[lang]) if draw.random() < 0.4 else "".join(draw.choices(letters[lang], k=6)) for _ in range(150)) + "."
+    # made up for the test: rows of random signs in place of prose
+    junk = lambda: " ".join("".join(draw.choices("#$%0123456789ABCXYZ", k=6)) for _ in range(150))
+    good = [(i, text(lang), tag) for i, (lang, tag) in enumerate([("it", "it"), ("it", "it-IT"), ("ru", "ru"), ("ru", "RU")] * 20)]
+    good += [(100 + i, prose(draw, "en", 150), tag) for i, tag in enumerate(["en", "EN", "en-US", "en_GB"] * 10)]
+    bad = [(200 + i, junk(), tag) for i, tag in enumerate(["it", "ru", "EN", "en-US", "unknown", None])]
+    frame = spark.createDataFrame(good + bad, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in judge_documents(frame).where("kept").collect()} == {i for i, *_ in good}
+
+
 def test_marginals_equal_enumeration():
     rng = np.random.default_rng(4)
     begins, features = np.array([0, 4, 5, 5, 8]), rng.normal(size=(8, 3))
