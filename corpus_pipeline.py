@@ -24,9 +24,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group that shares 80 % of its five-word shingles."""
+    """One document, the one with the smallest id, of each group that shares 80 % of its five-word shingles.
+
+    Rows that repeat both id and text are one document, and so are rows without an id that have the same text.
+    """
     copies = near_duplicate_groups(docs, shingle=5, percent=80).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rest = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # texts are only compared where an id repeats or several rows have none
+    unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return rest if unique else rest.dropDuplicates(["doc_id", "text"])
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

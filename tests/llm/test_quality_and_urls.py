@@ -117,3 +117,13 @@ def test_pipeline_stages(spark, odd_dir):
         assert 0 < kept.count() <= docs.count()
         docs = kept
     assert corpus_pipeline.STAGES[-1][1](spark, docs, odd_dir).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_pipeline_keeps_one_of_the_rows_that_repeat_a_document(spark, odd_dir):
+    import corpus_pipeline
+
+    draw = random.Random(6)
+    a, b, c = (prose(draw) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (1, a), (1, b), (None, c), (None, c), (None, None), (2, "x")], "doc_id long, text string")
+    got = corpus_pipeline.distinct_documents(spark, docs, odd_dir).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(1, a), (1, b), (None, c), (None, None), (2, "x")]))
