@@ -53,33 +53,32 @@ def best_fit(lengths: list[int], counts: dict[int, int], room: int) -> list[int]
     return filling
 
 
-def complete_bin(lengths: list[int], counts: dict[int, int], room: int, effort: int = 2000) -> list[int]:
-    """The lengths that fill ``room`` best, longest first; ``lengths`` is sorted and has those left.
+def complete_bin(lengths: list[int], counts: dict[int, int], room: int) -> list[int]:
+    """The lengths that fill ``room`` with the least waste, longest first; ``lengths`` is sorted and has those left.
 
-    Best fit (always the longest piece that still fits) gives the first incumbent, however many
-    pieces it has. The search then tries shorter first choices. ``effort`` bounds the branches
-    tried for one sequence; the incumbent stands then.
+    Best fit (always the longest piece that still fits) often leaves no waste. Otherwise the sums
+    that the shorter lengths can reach bound the waste of every branch exactly, so the search only
+    enters branches that end in a best filling. No unused piece fits there in place of a shorter one.
     """
     best = best_fit(lengths, counts, room)
-    least = room - sum(best)
-    tried = 0
-    stack: list[tuple[list[int], int, int]] = [([], room, room)]
-    while stack and least and tried < effort:
-        chosen, left, top = stack.pop()
-        tried += 1
-        used = Counter(chosen)
-        at = bisect_right(lengths, min(left, top))
-        while at and used[lengths[at - 1]] >= counts[lengths[at - 1]]:
-            at -= 1
-        if not at:
-            if left < least:
-                best, least = chosen, left
-            continue
-        length = lengths[at - 1]
-        # the next shorter choice leaves at least this much when it is the last piece that fits
-        if at > 1 and (left - length or len(chosen)) and left >= lengths[0]:
-            stack.append((chosen, left, length - 1))
-        stack.append(([*chosen, length], left - length, length))
+    if sum(best) == room:
+        return best
+    reach, within = [1], (2 << room) - 1  # bit s of reach[k]: pieces of the k shortest lengths can add up to s
+    for length in lengths[: bisect_right(lengths, room)]:
+        sums, left, copies = reach[-1], min(counts[length], room // length), 1
+        while left:
+            copies = min(copies, left)
+            sums |= sums << copies * length & within
+            left, copies = left - copies, 2 * copies
+        reach.append(sums)
+    goal, best = reach[-1].bit_length() - 1, []
+    for k in range(len(reach) - 1, 0, -1):
+        length = lengths[k - 1]
+        copies = min(counts[length], goal // length)
+        while not reach[k - 1] >> goal - copies * length & 1:
+            copies -= 1
+        best += [length] * copies
+        goal -= copies * length
     return best
 
 

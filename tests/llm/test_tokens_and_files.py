@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterflow.llm.packing import pack_documents, packing_plan
+from meterflow.llm.packing import complete_bin, pack_documents, packing_plan
 from meterflow.llm.token_archive import TokenFile, id_checksums, read_token_files, write_token_files
 from meterflow.llm.tokens import encoder
 from meterflow.llm.web_archive import page_of, read_archives, write_archives
@@ -55,6 +55,14 @@ def test_plan_fills_sequences_with_thousands_of_short_pieces(counts, sequences):
     assert sum(times for times, _ in packing_plan(counts, 2048)) == sequences
 
 
+@pytest.mark.parametrize(
+    ("counts", "room"), [({20: 14, 135: 18, 209: 4, 229: 38}, 1909), ({22: 6, 65: 23, 76: 9, 195: 26, 290: 21, 336: 32}, 1501), ({29: 3, 43: 18, 218: 15, 221: 36, 362: 23}, 1902)]
+)
+def test_filling_without_waste_is_found(counts, room):
+    filling = complete_bin(sorted(counts), counts, room)
+    assert sum(filling) == room and Counter(filling) <= Counter(counts)
+
+
 def test_packed_pieces_hold_the_documents(spark):
     draw = random.Random(2)
     rows = [(i, " ".join(draw.choice(["tea", "coffee,", "water"]) for _ in range(draw.randrange(0, 60)))) for i in range(200)]
