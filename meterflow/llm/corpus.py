@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import (
+    class_model,
     decontamination,
+    fill_in_middle,
     license_scan,
     near_duplicates,
     packing,
@@ -113,3 +115,21 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents").select("doc_id", "text"), window=50)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _WHITE, " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document under a class-based language model learnt from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    scores = class_model.score_texts(documents, class_model.fit_class_model(documents.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def middle_filled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the output and of the text restored from it."""
+    outputs = fill_in_middle.fill_in_middle(read(spark, data_dir, "documents"))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return outputs.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
