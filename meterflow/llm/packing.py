@@ -25,14 +25,14 @@ from meterflow.llm.words import slices
 
 def _pieces(tokenizer: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer), end_id.to_bytes(4, "little")
+        encode, end = encoder(tokenizer).column, np.array([end_id], np.uint32)
         for part in slices(batches):
             rows = []
-            for doc, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                ids = encode(text or "") + end
-                total = len(ids) // 4
-                cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
-                rows += [(doc, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+            ids, bounds = encode(part.column("text"))
+            for doc, a, b in zip(part.column("id").to_pylist(), bounds, bounds[1:], strict=False):
+                own = np.concatenate([ids[a:b], end])
+                cuts = [0, *range(len(own) % capacity or capacity, len(own) + 1, capacity)]
+                rows += [(doc, k, a, b - a, zlib.crc32(own[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
             columns = zip(*rows, strict=True)
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["id", "piece", "start", "length", "ids_crc32"])

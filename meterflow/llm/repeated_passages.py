@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.tables import partitions, saved, sorted_groups
+from meterflow.llm.tables import frugal, partitions, saved, sorted_groups
 from meterflow.llm.words import SPACE, hash_words, owners, slices, text_bytes, window_hashes
 
 _BINNED = "bin long, chunk long, hashes binary, facts binary"
@@ -245,18 +245,18 @@ def remove_repeated_passages(
     named = documents.select(
         F.col(id_column).cast("long").alias("__id"), F.col(text_column).cast("string").alias("__text"), *[F.col(f"`{c}`") for c in rest]
     )
-    chunks = saved(named.mapInArrow(_pack(chunk_bytes), "chunk long, data binary"))
+    chunks = saved(named.mapInArrow(frugal(_pack(chunk_bytes)), "chunk long, data binary"))
 
     def answered(rows: DataFrame, kind: str) -> DataFrame:
         dealt = rows.repartition(bins // 2, "bin").sortWithinPartitions("bin")
-        return dealt.mapInArrow(_decide(kind), "chunk long, found binary").groupBy("chunk").agg(F.collect_list("found").alias("found"))
+        return dealt.mapInArrow(frugal(_decide(kind)), "chunk long, found binary").groupBy("chunk").agg(F.collect_list("found").alias("found"))
 
-    anchors = answered(chunks.mapInArrow(_probes(block, bins), _BINNED), "anchors")
-    windows = chunks.join(anchors, "chunk").mapInArrow(_windows(window, block, bins), _BINNED)
+    anchors = answered(chunks.mapInArrow(frugal(_probes(block, bins)), _BINNED), "anchors")
+    windows = chunks.join(anchors, "chunk").mapInArrow(frugal(_windows(window, block, bins)), _BINNED)
     earlier = answered(windows, "windows")
     names = ["__id", "__text", *rest, "n_words", "n_removed"]
     schema = named.schema.add("n_words", "long").add("n_removed", "long")
-    result = chunks.join(earlier, "chunk", "left").select("data", "found").mapInArrow(_remove(window, names), schema)
+    result = chunks.join(earlier, "chunk", "left").select("data", "found").mapInArrow(frugal(_remove(window, names)), schema)
     back = {id_column: F.col("__id").cast(documents.schema[id_column].dataType), text_column: F.col("__text")}
     order = [c for c in documents.columns if c not in ("n_words", "n_removed")] + ["n_words", "n_removed"]
     return result.select(*[back.get(c, F.col(f"`{c}`")).alias(c) for c in order])

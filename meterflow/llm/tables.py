@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +19,19 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def frugal(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The step, giving memory that it no longer uses back to the machine when its input ends: worker processes live on."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

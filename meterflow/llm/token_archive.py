@@ -45,7 +45,7 @@ def train_dictionary(samples: list[bytes], size: int = 32 << 10) -> bytes:
 
 def _write(tokenizer: str, end_id: int, dictionary: bytes, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer), end_id.to_bytes(4, "little")
+        encode, end = encoder(tokenizer).column, end_id.to_bytes(4, "little")
         press = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         index: list[tuple[int, int, int]] = []
         out = None
@@ -53,10 +53,10 @@ def _write(tokenizer: str, end_id: int, dictionary: bytes, folder: str):
             if out is None:
                 uri, out = create(folder, ".tokids")
                 at = out.write(MAGIC + hashlib.sha256(dictionary).digest() + struct.pack("<I", len(dictionary)) + dictionary)
-            for doc, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                ids = encode(text or "") + end
-                index.append((doc, at, len(ids) // 4))
-                at += out.write(press.compress(ids))
+            ids, bounds = encode(part.column("text"))
+            for doc, a, b in zip(part.column("id").to_pylist(), bounds.tolist(), bounds[1:].tolist(), strict=False):
+                index.append((doc, at, b - a + 1))
+                at += out.write(press.compress(ids[a:b].tobytes() + end))
         if out is not None:
             table = np.array(index, _INDEX)
             out.write(table.tobytes() + struct.pack("<QQ", at, len(table)))
@@ -112,9 +112,9 @@ def write_token_files(
     drawn = texts.where(F.length("text").between(1, 20_000)).orderBy(F.xxhash64("id")).limit(sample_documents)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([encode(t) for t in batch.column("text").to_pylist()], pa.binary())], ["ids"])
+            ids, bounds = encoder(tokenizer).column(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([pa.array([ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())], ["ids"])
 
     dictionary = train_dictionary([bytes(r.ids) for r in drawn.mapInArrow(encoded, "ids binary").collect()])
     ordered = texts.repartitionByRange(partitions(documents.sparkSession), "id").sortWithinPartitions("id")

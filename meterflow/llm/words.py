@@ -77,6 +77,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             at = to
 
 
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A hash of the bytes from each start to before each end."""
+    up, down = powers("byte", len(data))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((_LOWER_VALUE if lower else _VALUE)[data] * up, dtype=np.uint64)])
+    return mix((total[end] - total[start]) * down[start])
+
+
 def _hash_piece(data: np.ndarray, begins: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and first bytes of the words in data; no word crosses a position in begins."""
     word = ~SPACE[data]

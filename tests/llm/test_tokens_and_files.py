@@ -11,22 +11,22 @@ from base64 import b32encode
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterflow.llm.packing import complete_bin, pack_documents, packing_plan
 from meterflow.llm.token_archive import TokenFile, id_checksums, read_token_files, write_token_files
-from meterflow.llm.tokens import encoder
+from meterflow.llm.tokens import Encoder, encoder
 from meterflow.llm.web_archive import page_of, read_archives, write_archives
 
 BYTES, WORDS = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "word_bpe_49k.json"))
-ODD = ["", " ", "a  b", "it's  'll  don't", "ΑΣ ΑΣ. İ", "a\r\n\r\nb \x0b\x0c c", "<|endoftext|> a", "x" * 90 + " 12 345, --  !!'s", "½ ² Ⅷ"]
+ODD = ["", " ", "a  b", "it's  'll  don't", "ΑΣ ΑΣ. İ", "a\r\n\r\nb \x0b\x0c c", "<|endoftext|> a", "a <|endoftext|> b<|startoftext|><|ENDOFTEXT|>", "x" * 90 + " 12 345, --  !!'s", "½ ² Ⅷ"]
 
 
 def library_ids(path, texts):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
@@ -34,8 +34,13 @@ def library_ids(path, texts):
 def test_ids_equal_the_tokenizers(path):
     draw = random.Random(1)
     texts = ODD + ["".join(draw.choice(" \n\t\r'sldm1,.ABé́\xa0\x1c\u2028世ΣxK") for _ in range(draw.randrange(1, 25))) for _ in range(4000)]
-    encode = encoder(path)
-    assert [t for t, ids in zip(texts, library_ids(path, texts), strict=True) if ids.tobytes() != encode(t)] == []
+    expected = library_ids(path, texts)
+    assert [t for t, ids in zip(texts, expected, strict=True) if ids.tobytes() != encoder(path).text(t)] == []
+    few = Encoder(path, limit=3000)  # words are forgotten and learnt again
+    for encode in (encoder(path), few, few):
+        for a in range(0, len(texts), 500):
+            ids, bounds = encode.column(pa.array([*texts[a : a + 500], None]))
+            assert [t for t, x, b, e in zip(texts[a : a + 500], expected[a : a + 500], bounds, bounds[1:]) if x.tobytes() != ids[b:e].tobytes()] == []
 
 
 @pytest.mark.parametrize("lengths", [[1], [7] * 50, [2048] * 3, [1025] * 9, [random.Random(k).randrange(1, 2049) for k in range(3000)]])
