@@ -1,15 +1,18 @@
 """Packing of tokenized documents into training sequences by bin completion.
 
 Only the number of pieces of each length matters to the plan, and there are no more lengths
-than tokens in a sequence. The plan is therefore made on that small histogram: the longest
-piece left opens a sequence, a branch-and-bound search completes it, and the filling is
-repeated as often as the pieces last. Spark then gives every piece its place.
+than tokens in a sequence. The plan is therefore made on that small histogram. Two whole solutions
+are the incumbents: best fit for pieces in falling length, and the longest piece left with its
+least wasteful filling, repeated as often as the pieces last. Unless the better one is known to be
+the best possible, branch and bound packs its last sequences anew: the longest piece left opens a
+sequence, every undominated filling is a branch, and branches that waste too much to win are cut.
+Spark then gives every piece its place.
 """
 
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 
@@ -82,8 +85,16 @@ def complete_bin(lengths: list[int], counts: dict[int, int], room: int) -> list[
     return best
 
 
-def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
-    """Fillings that use up all pieces: how many sequences, and the lengths in each."""
+Plan = list[tuple[int, list[int]]]
+"""Fillings that use up all pieces: how many sequences, and the lengths in each."""
+
+
+def sequences(plan: Plan) -> int:
+    return sum(times for times, _ in plan)
+
+
+def completed_plan(counts: dict[int, int], capacity: int) -> Plan:
+    """The longest piece left opens a sequence, which is filled with the least waste, until no piece is left."""
     counts = dict(counts)
     lengths = sorted(counts)
     plan = []
@@ -102,7 +113,99 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, list[
     return plan
 
 
-def _slots(plan: list[tuple[int, list[int]]]) -> np.ndarray:
+def best_fit_plan(counts: dict[int, int], capacity: int) -> Plan:
+    """Every piece, in falling length, goes to the fullest sequence that still has room for it."""
+    rooms: list[int] = []
+    open_: dict[int, list[tuple[int, list[int]]]] = {}
+
+    def put(times: int, filling: list[int], room: int) -> None:
+        if times and room not in open_:
+            insort(rooms, room)
+        if times:
+            open_.setdefault(room, []).append((times, filling))
+
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        while left:
+            at = bisect_left(rooms, length)
+            room = rooms[at] if at < len(rooms) else capacity
+            times, filling = open_[room].pop() if at < len(rooms) else (left, [])
+            if at < len(rooms) and not open_[room]:
+                del open_[room], rooms[at]
+            copies = min(left, room // length)
+            used = min(times, left // copies)
+            put(used, filling + [length] * copies, room - copies * length)
+            if filling:
+                put(times - used, filling, room)
+            left -= used * copies
+    return [x for group in open_.values() for x in group]
+
+
+def undominated_fillings(pieces: list[int], room: int, most_waste: int, effort: Iterator[int]) -> Iterator[list[int]]:
+    """Fillings from ``pieces`` (falling) that no other beats piece by piece: no piece left fits, alone or for a shorter one.
+
+    Each choice takes one step of ``effort``; the search ends when there are none left.
+    """
+
+    def extend(at: int, room: int, chosen: list[int], left: list[int]) -> Iterator[list[int]]:
+        if next(effort, None) is None:
+            return
+        if at == len(pieces):
+            if room <= most_waste and not any(y <= room or any(x < y <= x + room for x in chosen) for y in left):
+                yield chosen
+            return
+        length = pieces[at]
+        if length <= room:
+            yield from extend(at + 1, room - length, [*chosen, length], left)
+        while at < len(pieces) and pieces[at] == length:  # equal pieces are left together
+            left = [*left, length]
+            at += 1
+        if room - sum(pieces[at:]) <= most_waste:
+            yield from extend(at, room, chosen, left)
+
+    return extend(0, room, [], [])
+
+
+def branch_and_bound(pieces: list[int], capacity: int, incumbent: int, effort: int = 300_000) -> Plan | None:
+    """A plan with fewer sequences than the incumbent, as good as can be found in ``effort`` steps."""
+    total, best, steps = sum(pieces), None, iter(range(effort))
+
+    def search(left: list[int], waste: int, plan: Plan) -> None:
+        nonlocal incumbent, best
+        if not left:
+            incumbent, best = len(plan), plan
+            return
+        opener, rest = left[0], left[1:]
+        slack = (incumbent - 1) * capacity - total - waste
+        found = undominated_fillings(rest, capacity - opener, slack, steps)
+        for filling in sorted(found, key=sum, reverse=True):
+            more = waste + capacity - opener - sum(filling)
+            if more <= (incumbent - 1) * capacity - total:
+                search(sorted((Counter(rest) - Counter(filling)).elements(), reverse=True), more, [*plan, (1, [opener, *filling])])
+
+    search(sorted(pieces, reverse=True), 0, [])
+    return best
+
+
+def packing_plan(counts: dict[int, int], capacity: int, searched: int = 40) -> Plan:
+    """The best plan found. Up to ``searched`` pieces, those of the last sequences, are packed anew by branch and bound."""
+    plan = min(completed_plan(counts, capacity), best_fit_plan(counts, capacity), key=sequences)
+    least = max(-(-sum(x * n for x, n in counts.items()) // capacity), sum(n for x, n in counts.items() if 2 * x > capacity))
+    if sequences(plan) == least:
+        return plan
+    plan = sorted(plan, key=lambda p: sum(p[1]))  # the emptiest first
+    tail: list[int] = []
+    rest, taken = [], 0
+    for times, filling in plan:
+        again = min(times, (searched - len(tail)) // len(filling))
+        tail += filling * again
+        taken += again
+        rest.append((times - again, filling))
+    better = branch_and_bound(tail, capacity, taken) if tail else None
+    return [p for p in rest if p[0]] + better if better else plan
+
+
+def _slots(plan: Plan) -> np.ndarray:
     """Rows (length, first rank, copies in a sequence, first sequence, offset), sorted."""
     taken: Counter[int] = Counter()
     rows, sequence = [], 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import math
 import os
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterflow.llm.packing import complete_bin, pack_documents, packing_plan
+from meterflow.llm.packing import best_fit_plan, complete_bin, pack_documents, packing_plan
 from meterflow.llm.token_archive import TokenFile, id_checksums, read_token_files, write_token_files
 from meterflow.llm.tokens import Encoder, encoder
 from meterflow.llm.web_archive import page_of, read_archives, write_archives
@@ -55,6 +56,49 @@ def test_plan_uses_every_piece(lengths):
     assert sum(times for times, _ in plan) <= 1.01 * best + 1
 
 
+def fewest(pieces, capacity):
+    """The least number of sequences, by trying every place for every piece."""
+    best = len(pieces)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(pieces):
+            best = len(rooms)
+            return
+        for k in {room: k for k, room in enumerate(rooms) if room >= pieces[at]}.values():
+            place(at + 1, [r - pieces[at] * (i == k) for i, r in enumerate(rooms)])
+        place(at + 1, [*rooms, capacity - pieces[at]])
+
+    pieces = sorted(pieces, reverse=True)
+    place(0, [])
+    return best
+
+
+def test_plan_is_optimal_for_few_pieces():
+    draw = random.Random(8)
+    cases = [[10, 13, 13, 16, 17, 18, 18, 19, 22, 22, 23, 40]] + [[draw.randrange(8, 40) for _ in range(draw.randrange(1, 13))] for _ in range(400)]
+    for pieces in cases:
+        plan = packing_plan(Counter(pieces), 50)
+        assert sorted(x for times, filling in plan for x in filling * times) == sorted(pieces)
+        assert all(sum(filling) <= 50 for _, filling in plan)
+        assert sum(times for times, _ in plan) == fewest(pieces, 50), pieces
+
+
+def test_plan_is_never_worse_than_best_fit():
+    draw = random.Random(3)
+    for _ in range(60):
+        low, high = draw.choice([(1, 2049), (600, 900), (90, 130), (1030, 1500)])
+        counts = Counter(draw.choice([draw.randrange(low, high), draw.randrange(600, 900)]) for _ in range(draw.randrange(50, 3000)))
+        rooms = []
+        for length in sorted(counts.elements(), reverse=True):
+            at = bisect.bisect_left(rooms, length)
+            bisect.insort(rooms, (rooms.pop(at) if at < len(rooms) else 2048) - length)
+        assert sum(times for times, _ in best_fit_plan(counts, 2048)) == len(rooms)
+        assert sum(times for times, _ in packing_plan(counts, 2048)) <= len(rooms)
+
+
 @pytest.mark.parametrize(("counts", "sequences"), [({1: 5000}, 3), ({1: 2500, 2047: 1}, 3), ({1: 9000, 2: 9000}, 14)])
 def test_plan_fills_sequences_with_thousands_of_short_pieces(counts, sequences):
     assert sum(times for times, _ in packing_plan(counts, 2048)) == sequences
