@@ -19,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.words import hash_words, mix, owners, slices
+from meterflow.llm.tables import free_names
+from meterflow.llm.words import hash_words, mix, owners, slices, window_hashes
+from meterflow.session import share_package
 
 _PAD = np.uint64(0)
 
@@ -97,6 +99,14 @@ class ItemIndex:
         self.items = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         self.ids = ids
         self.vocabulary = np.unique(words)
+        short = [i for i, item in enumerate(self.items) if 0 < len(item) < least_words]
+        self.short = {}
+        """Items too short for edits, by length: hashes of their word sequences, sorted, and the items."""
+        for size in {len(self.items[i]) for i in short}:
+            members = np.array([i for i in short if len(self.items[i]) == size])
+            own = np.concatenate([self.items[i] for i in members])
+            keys, _ = window_hashes(own, np.arange(0, len(own) + 1, size), size)
+            self.short[size] = (np.sort(keys), members[np.argsort(keys)])
         groups = defaultdict(list)
         for i, item in enumerate(self.items):
             if len(item) >= least_words:
@@ -126,6 +136,21 @@ class ItemIndex:
 
     def find(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """Matches (text, item, distance, first word, words), the best one of each text and item."""
+        return self._short(words, bounds) + self._long(words, bounds)
+
+    def _short(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """The first exact copy of each short item in each text."""
+        found = {}
+        for size, (keys, members) in self.short.items():
+            windows, start = window_hashes(words, bounds, size)
+            low, high = np.searchsorted(keys, windows), np.searchsorted(keys, windows, "right")
+            for at in np.flatnonzero(high > low):
+                text = int(owners(bounds, start[at : at + 1])[0])
+                for i in members[low[at] : high[at]].tolist():
+                    found.setdefault((text, i), (text, self.ids[i], 0, int(start[at] - bounds[text]), size))
+        return list(found.values())
+
+    def _long(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         if not len(words) or not self.lengths:
             return []
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
@@ -230,7 +255,7 @@ def find_benchmark_items(
 
     Returns one row for each document and item: the document's id, ``item_id``, ``distance`` (in
     words), ``first_word`` and ``n_words`` of the best matching passage. Case and ASCII punctuation do
-    not count. Items of under eight words are not searched for. The search proposes a passage at
+    not count. Items of under eight words match exact copies only; callers can tell them by ``n_words``. The search proposes a passage at
     the edit limit with a probability of over 0.95, whatever the item's length, exact copies always.
 
     The benchmark is the query set: all documents are searched once for every ``block_items`` items.
@@ -238,6 +263,7 @@ def find_benchmark_items(
     items one row each; a row without an id is reported with a null one. An empty table on either
     side gives an empty result.
     """
+    share_package(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     schema = "id long, " + ", ".join(f"{k} {v}" for k, v in _MATCH.items())
     found = None
@@ -247,13 +273,13 @@ def find_benchmark_items(
     return found.withColumnRenamed("id", id_column)
 
 
-def _clean(items: list[tuple[int, str]], edit_percent: int):
+def _clean(items: list[tuple[int, str]], edit_percent: int, text: str, least_words: int):
     index = ItemIndex([i for i, _ in items], [t for _, t in items], edit_percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "__text"):
+        for part in slices(batches, text):
             kept = np.ones(len(part), bool)
-            kept[[m[0] for m in index.find(*hash_words(part.column("__text"), lower=True, plain=True))]] = False
+            kept[[m[0] for m in index.find(*hash_words(part.column(text), lower=True, plain=True)) if m[4] >= least_words]] = False
             yield part.filter(pa.array(kept))
 
     return run
@@ -261,10 +287,15 @@ def _clean(items: list[tuple[int, str]], edit_percent: int):
 
 def without_benchmark_items(
     documents: DataFrame, benchmark: DataFrame, text_column: str = "text", item_id: str = "item_id", item_text: str = "text",
-    edit_percent: int = 15, block_items: int = 20_000,
+    edit_percent: int = 15, block_items: int = 20_000, least_words: int = 4,
 ) -> DataFrame:
-    """The documents in which :func:`find_benchmark_items` would find nothing, with all their columns."""
-    rest = documents.withColumnRenamed(text_column, "__text")
+    """The documents in which :func:`find_benchmark_items` would find nothing, with all their columns.
+
+    Matches of fewer than ``least_words`` words leave a document in: common speech holds them, too.
+    """
+    share_package(documents.sparkSession)
+    text = free_names(documents, "text")[0]
+    rest = documents.withColumnRenamed(text_column, text)
     for items in item_blocks(benchmark, item_id, item_text, block_items):
-        rest = rest.mapInArrow(_clean(items, edit_percent), rest.schema)
-    return rest.withColumnRenamed("__text", text_column)
+        rest = rest.mapInArrow(_clean(items, edit_percent, text, least_words), rest.schema)
+    return rest.withColumnRenamed(text, text_column)

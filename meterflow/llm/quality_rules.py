@@ -4,7 +4,8 @@ Each language's reference is the mean histogram of its own documents, taken over
 corpus: once over character classes, once over common words. A document is compared with every
 reference by the Jensen-Shannon distance (base 2, from 0 to 1) and judged by the nearest one.
 Languages without a list of common words here take theirs from the corpus; only their own
-documents are compared with them, so that a few odd documents cannot excuse those of others.
+documents are compared with them, so that a few odd documents cannot excuse those of others. Until
+a language has enough documents, they are compared with the other references' character classes.
 Short documents have noisy histograms and are not compared.
 """
 
@@ -19,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.llm.tables import free_names
 from meterflow.llm.words import SPACE, hash_words, owners, slices, text_bytes, window_hashes
+from meterflow.session import share_package
 
 # frequent function words; other languages' are counted in the corpus
 COMMON_WORDS = {
@@ -31,6 +34,8 @@ COMMON_WORDS = {
 SYMBOLS = b"#*$%&|<>"
 
 _ANY = "*"  # the reference over all languages' documents, for character classes only
+# about what text in a script beyond ASCII looks like, in the order of byte_classes
+_OTHER_SCRIPTS = np.array([0.0, 0.01, 0.06, 0.14, 0.04, 0.0, 0.75])
 
 
 @cache
@@ -59,7 +64,11 @@ class Limits:
     max_repeat_percent: int = 50
     min_chars: int = 200
     min_common: int = 100
+    own_texts: int = 1000
+    """Documents of a language without a built-in word list before they are compared with their own mean."""
     char_distance: float = 0.25
+    foreign_distance: float = 0.5
+    """In place of ``char_distance`` for languages without a reference of their own."""
     word_distance: float = 0.32
 
 
@@ -139,16 +148,21 @@ def _sums(vocabulary: list[str]):
     return run
 
 
-def language_references(texts: DataFrame, vocabulary: list[str]) -> dict[str, dict[str, np.ndarray]]:
+def language_references(texts: DataFrame, vocabulary: list[str], own_texts: int) -> dict[str, dict[str, np.ndarray]]:
     """Mean histograms by kind (chars, words) and language; a few hundred numbers for each language, whatever the corpus."""
     found: dict[str, dict[str, np.ndarray]] = {"chars": {}, "words": {}}
     parts = texts.mapInArrow(_sums(vocabulary), "lang string, kind string, bin int, value double")
     sums = parts.groupBy("lang", "kind", "bin").agg(F.sum("value").alias("value"))
     for row in sums.orderBy("lang", "kind", "bin").collect():
         found[row.kind].setdefault(row.lang, []).append(row.value)
-    return {
-        kind: {lang: np.array(v) / sum(v) for lang, v in by.items() if sum(v) > 0 and (kind == "chars" or lang != _ANY)} for kind, by in found.items()
+    least = {lang: 0 for lang in [*COMMON_WORDS, _ANY]}  # each document's shares add up to one
+    means = {
+        kind: {lang: np.array(v) / sum(v) for lang, v in by.items() if sum(v) > 0 and sum(v) >= least.get(lang, own_texts) - 0.5}
+        for kind, by in found.items()
     }
+    means["words"].pop(_ANY, None)
+    means["chars"][""] = _OTHER_SCRIPTS
+    return means
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -166,16 +180,16 @@ def _nearest(counts: np.ndarray, langs: np.ndarray, references: dict[str, np.nda
     shares = counts / np.maximum(total, 1)
     nearest = np.full(len(counts), np.inf)
     for lang, reference in references.items():
-        compared = np.full(len(counts), True) if lang in COMMON_WORDS or lang == _ANY else langs == lang
+        compared = np.full(len(counts), True) if lang in (*COMMON_WORDS, _ANY, "") else langs == lang
         if compared.any():
             nearest[compared] = np.minimum(nearest[compared], jensen_shannon(shares[compared], reference))
     return np.where((total[:, 0] >= least) & np.isfinite(nearest), nearest, np.nan)
 
 
-def _judge(references: dict[str, dict[str, np.ndarray]], vocabulary: list[str], limits: Limits, names: list[str]):
+def _judge(references: dict[str, dict[str, np.ndarray]], vocabulary: list[str], limits: Limits, names: list[str], text: str, tag: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "__text"):
-            column = part.column("__text")
+        for part in slices(batches, text):
+            column = part.column(text)
             data, offsets = text_bytes(column)
             hashes, bounds = hash_words(column)
             by_byte = _byte_counts(data, offsets)
@@ -183,10 +197,12 @@ def _judge(references: dict[str, dict[str, np.ndarray]], vocabulary: list[str],
             n_words, repeats = np.diff(bounds), again[bounds[1:]] - again[bounds[:-1]]
             raw = data.tobytes()
             failed = (n_words < limits.min_words) | (100 * repeats > limits.max_repeat_percent * n_words)
-            langs = np.array([x or "" for x in part.column("__lang").to_pylist()])
+            langs = np.array([x or "" for x in part.column(tag).to_pylist()])
             chars = _nearest(by_byte @ _CLASSES, langs, references["chars"], limits.min_chars)
             words = _nearest(_common_words(hashes, bounds, vocabulary), langs, references["words"], limits.min_common)
-            strange = (chars > limits.char_distance) | (words > limits.word_distance)
+            words[~np.isin(langs, ["", *references["words"]])] = np.nan  # its common words are not known well enough
+            own = np.isin(langs, ["", *references["chars"]])
+            strange = (chars > np.where(own, limits.char_distance, limits.foreign_distance)) | (words > limits.word_distance)
             result = dict(zip(part.schema.names, part.columns, strict=True)) | {
                 "n_words": pa.array(n_words, pa.int64()),
                 "word_chars": pa.array(by_byte[:, _FIRST_BYTE & ~SPACE].sum(1), pa.int64()),
@@ -218,20 +234,22 @@ def judge_documents(
     both distances within their limits. A distance is null where the text is too short for it.
     ``lang_column`` names each document's language for the references; ``EN`` and ``en-US`` count as
     ``en``. Documents whose language is null or no language tag are compared with the references of
-    the languages in COMMON_WORDS. A language of very few documents has hardly more than each of them to compare it with.
+    the languages in COMMON_WORDS. Languages of few documents are judged by character classes alone.
 
     Null and empty texts have no words and fail. Repeated rows and null ids are judged like any
     other row. An empty table gives an empty result.
     """
+    share_package(documents.sparkSession)
+    text, tag = free_names(documents, "text", "lang")
     rest = [c for c in documents.columns if c != text_column and c not in MEASURES]
     lang = language_of(F.col(lang_column).cast("string"))
     texts = documents.select(F.col(text_column).alias("text"), lang.alias("lang"))
     vocabulary = corpus_words(texts)
-    references = language_references(texts, vocabulary)
-    named = documents.select(F.col(text_column).alias("__text"), lang.alias("__lang"), *[F.col(f"`{c}`") for c in rest])
-    schema = named.drop("__lang").schema
+    references = language_references(texts, vocabulary, limits.own_texts)
+    named = documents.select(F.col(text_column).alias(text), lang.alias(tag), *[F.col(f"`{c}`") for c in rest])
+    schema = named.drop(tag).schema
     for name, kind in MEASURES.items():
         schema = schema.add(name, kind)
-    judged = named.mapInArrow(_judge(references, vocabulary, limits, schema.fieldNames()), schema)
+    judged = named.mapInArrow(_judge(references, vocabulary, limits, schema.fieldNames(), text, tag), schema)
     order = [c for c in documents.columns if c not in MEASURES]
-    return judged.select(*[F.col("__text" if c == text_column else f"`{c}`").alias(c) for c in order], *MEASURES)
+    return judged.select(*[F.col(f"`{text if c == text_column else c}`").alias(c) for c in order], *MEASURES)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.tables import frugal, partitions, saved, sorted_groups
 from meterflow.llm.words import SPACE, hash_words, owners, slices, text_bytes, window_hashes
+from meterflow.session import share_package
 
 _BINNED = "bin long, chunk long, hashes binary, facts binary"
 
@@ -239,11 +240,13 @@ def remove_repeated_passages(
     no words. Rows that repeat an id never shorten each other. A row without an id is neither
     shortened nor compared with. An empty table gives an empty result.
     """
+    share_package(documents.sparkSession)
     block = (window + 1) // 2
     bins = 2 * partitions(documents.sparkSession)
     rest = [c for c in documents.columns if c not in (id_column, text_column, "n_words", "n_removed")]
     named = documents.select(
-        F.col(id_column).cast("long").alias("__id"), F.col(text_column).cast("string").alias("__text"), *[F.col(f"`{c}`") for c in rest]
+        F.col(id_column).cast("long").alias("__id"), F.col(text_column).cast("string").alias("__text"),
+        *[F.col(f"`{c}`").alias(f"column{k}") for k, c in enumerate(rest)],
     )
     chunks = saved(named.mapInArrow(frugal(_pack(chunk_bytes)), "chunk long, data binary"))
 
@@ -254,9 +257,10 @@ def remove_repeated_passages(
     anchors = answered(chunks.mapInArrow(frugal(_probes(block, bins)), _BINNED), "anchors")
     windows = chunks.join(anchors, "chunk").mapInArrow(frugal(_windows(window, block, bins)), _BINNED)
     earlier = answered(windows, "windows")
-    names = ["__id", "__text", *rest, "n_words", "n_removed"]
+    names = [*named.columns, "n_words", "n_removed"]
     schema = named.schema.add("n_words", "long").add("n_removed", "long")
     result = chunks.join(earlier, "chunk", "left").select("data", "found").mapInArrow(frugal(_remove(window, names)), schema)
     back = {id_column: F.col("__id").cast(documents.schema[id_column].dataType), text_column: F.col("__text")}
+    back |= {c: F.col(f"column{k}") for k, c in enumerate(rest)}
     order = [c for c in documents.columns if c not in ("n_words", "n_removed")] + ["n_words", "n_removed"]
     return result.select(*[back.get(c, F.col(f"`{c}`")).alias(c) for c in order])

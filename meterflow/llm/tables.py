@@ -32,6 +32,13 @@ def frugal(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterato
     return run
 
 
+def free_names(frame: DataFrame, *wanted: str) -> list[str]:
+    """Names for helper columns that no column of the frame has, whatever the case of its letters."""
+    taken = {c.lower() for c in frame.columns}
+    tail = next(t for k in range(len(taken) + 1) if not {w + (t := f"__{k}") for w in wanted} & taken)
+    return [w + tail for w in wanted]
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

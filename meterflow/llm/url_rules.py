@@ -44,17 +44,17 @@ def url_tokens(url: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.coalesce(words, F.array()), lambda w: (w != "") & ~w.rlike("^[0-9]{3,}$"))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6, min_urls: int = 30) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_urls: int = 30, min_confidence: float = 0.6) -> DataFrame:
     """Rules (tokens, confidence, support) whose urls are mostly bad.
 
-    A rule rests on at least ``min_urls`` bad urls, and on ``min_support`` of all labelled ones.
+    A rule rests on at least ``min_urls`` bad urls, however many are labelled.
 
     ``labelled`` has ``url`` and a boolean ``bad``; rows with a null in either are left out.
     ``support`` is the share of labelled urls that hold the tokens and are bad.
     """
     known = labelled.where("url is not null and bad is not null")
     known = saved(known.select("url", "bad"))
-    least = min(1.0, max(min_support, min_urls / max(known.count(), 1)))
+    least = min(1.0, min_urls / max(known.count(), 1))
     items = known.select(F.when(F.col("bad"), F.array_append(url_tokens(F.col("url")), F.lit(BAD))).otherwise(url_tokens(F.col("url"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=min_confidence).fit(items)
     return model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(F.col("antecedent").alias("tokens"), "confidence", "support")
@@ -79,7 +79,7 @@ def judge_urls(
     pages: DataFrame,
     labelled: DataFrame,
     host_rules: list[tuple[str, str, str]] = HOST_RULES,
-    min_support: float = 0.002,
+    min_urls: int = 30,
     min_confidence: float = 0.6,
 ) -> DataFrame:
     """A verdict for every row of ``pages`` (``page_id``, ``url``).
@@ -92,7 +92,7 @@ def judge_urls(
     rules fit their words. Repeated rows and null ids are judged like others. Empty tables of
     pages or labels give an empty result or no mined rules. Other columns are ignored.
     """
-    rules = saved(mine_rules(labelled, min_support, min_confidence))
+    rules = saved(mine_rules(labelled, min_urls, min_confidence))
     mined = matching_rules(pages, rules)
     judged = pages.select("page_id", "url", url_tokens(F.col("url")).alias("tokens")).join(mined, "tokens", "left")
     parts = judged.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "confidence")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.files import create, open_file
 from meterflow.llm.tables import partitions, saved
+from meterflow.session import share_package
 
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNKS = (
@@ -88,6 +89,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     Rows without a page id are left out; rows that repeat one are all written, under one record
     identifier. Other columns are ignored; an empty table writes no file.
     """
+    share_package(pages.sparkSession)
     html = F.coalesce(F.col("html").cast("binary"), F.lit("").cast("binary"))
     known = (
         pages.where("page_id is not null")

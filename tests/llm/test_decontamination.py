@@ -76,7 +76,18 @@ def test_odd_rows(spark):
     )
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "ten"), (None, "")], "item_id long, text string")
     got = find_benchmark_items(documents, benchmark)
-    assert sorted((r.doc_id or 0, r.item_id, r.distance, r.first_word, r.n_words) for r in got.collect()) == [(0, 1, 0, 1, 10)] * 2 + [(1, 1, 0, 0, 10)] * 4
+    assert sorted((r.doc_id or 0, r.item_id, r.distance, r.first_word, r.n_words) for r in got.collect()) == sorted(
+        [(0, 1, 0, 1, 10)] * 2 + [(1, 1, 0, 0, 10)] * 4 + [(0, 3, 0, 10, 1), (1, 3, 0, 9, 1), (1, 3, 0, 9, 1), (4, 3, 0, 0, 1)]
+    )
     assert sorted(r.doc_id or 0 for r in without_benchmark_items(documents, benchmark).collect()) == [2, 3, 4]
     assert find_benchmark_items(documents.limit(0), benchmark).count() == 0
     assert find_benchmark_items(documents, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_match_exact_copies_only(spark):
+    items = spark.createDataFrame([(1, "Who wrote this book?"), (2, "Yes."), (3, "Name five rivers in Africa"), (4, "")], "item_id long, text string")
+    rows = [(1, "so: WHO wrote -- this book", "a"), (2, "who wrote the book", "b"), (3, "yes yes", "c"), (4, "name five rivers in africa? yes", "d"), (5, None, "e")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, __text string")
+    found = {(r.doc_id, r.item_id, r.distance, r.first_word, r.n_words) for r in find_benchmark_items(documents, items).collect()}
+    assert found == {(1, 1, 0, 1, 4), (3, 2, 0, 0, 1), (4, 3, 0, 0, 5), (4, 2, 0, 5, 1)}
+    assert sorted(r.doc_id for r in without_benchmark_items(documents, items).collect()) == [2, 3, 5]

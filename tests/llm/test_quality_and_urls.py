@@ -127,3 +127,19 @@ def test_pipeline_keeps_one_of_the_rows_that_repeat_a_document(spark, odd_dir):
     docs = spark.createDataFrame([(1, a), (1, a), (1, b), (None, c), (None, c), (None, None), (2, "x")], "doc_id long, text string")
     got = corpus_pipeline.distinct_documents(spark, docs, odd_dir).collect()
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(1, a), (1, b), (None, c), (None, None), (2, "x")]))
+
+
+def test_junk_is_rejected_under_a_rare_language_tag(spark):
+    draw = random.Random(6)
+    # made up for the test: rows of random signs in place of prose
+    junk = " ".join("".join(draw.choices("#$%0123456789ABCXYZ", k=6)) for _ in range(150))
+    rows = [(i, prose(draw), "en", "x") for i in range(50)] + [(100, junk, "en", "x"), (101, junk, "zu", "x"), (102, prose(draw, "fr"), "zu", "x")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, text__0 string")
+    assert {r.doc_id for r in judge_documents(frame).where("not kept").collect()} == {100, 101}
+
+
+def test_spam_host_has_a_rule_at_every_size(spark):
+    for others in (1_000, 60_000):
+        good = spark.range(others).selectExpr("concat('http://site', id % 50, '.org/page', id % 9) url", "false bad")
+        bad = spark.range(100).selectExpr("concat('http://casino.biz/offer', id % 20) url", "true bad")
+        assert {tuple(r.tokens) for r in mine_rules(good.union(bad)).collect()} >= {("casino",)}
