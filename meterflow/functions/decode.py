@@ -125,8 +125,8 @@ def quoted_instant(clock: Column) -> Column:
 
 
 def quoted_volume(volume_text: Column) -> Column:
-    """Digits and dots as a number; null for shapes such as ``1.2.3`` or ``.``."""
-    return F.when(volume_text.rlike(NUMBER_PATTERN), volume_text.try_cast("double"))
+    """Digits and dots as a finite number; null for shapes such as ``1.2.3`` or ``.``, and for too many digits."""
+    return F.when(volume_text.rlike(NUMBER_PATTERN), F.nullif(volume_text.try_cast("double"), F.lit(float("inf"))))
 
 
 EXPORT_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.(\d{1,6}))?(Z|[+-]\d{2}(:\d{2})?)$"

@@ -38,9 +38,14 @@ ROLLING_WINDOW = 6
 SPIKE_SIGMAS = 3.0
 
 
+def _plain(readings: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the series have a single key that is never null and can be compared as it is."""
+    return len(keys) == 1 and not readings.schema[keys[0]].nullable
+
+
 def _with_series(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The readings with their key columns as one value, which is equal to itself where a key is null."""
-    return readings.withColumn("__series", F.struct(*keys))
+    return readings.withColumn("__series", F.col(keys[0]) if _plain(readings, keys) else F.struct(*keys))
 
 
 def _in_group(ties: Sequence[str]) -> Window:
@@ -245,11 +250,11 @@ def flow_run_totals(
 ) -> DataFrame:
     """One row per period with its ``duration_hours`` (readings) and ``total_volume``, for totals that need no numbering."""
     _, segments = flow_segments(readings, keys, ties, threshold, max_gap_hours)
-    return _long_runs(segments, min_readings).select(*_keys_of_series(keys), "duration_hours", "total_volume")
+    return _long_runs(segments, min_readings).select(*_keys_of_series(readings, keys), "duration_hours", "total_volume")
 
 
-def _keys_of_series(keys: Sequence[str]) -> list[Column]:
-    return [F.col("__series").getField(k).alias(k) for k in keys]
+def _keys_of_series(readings: DataFrame, keys: Sequence[str]) -> list[Column]:
+    return [(F.col("__series") if _plain(readings, keys) else F.col("__series").getField(k)).alias(k) for k in keys]
 
 
 def flow_period_summaries(
@@ -263,7 +268,7 @@ def flow_period_summaries(
     """One row per period: ``period_id``, start, end, readings, volume and peak, from segments alone."""
     _, segments = flow_segments(readings, keys, ties, threshold, max_gap_hours)
     return _numbered(_long_runs(segments, min_readings)).select(
-        *_keys_of_series(keys),
+        *_keys_of_series(readings, keys),
         "period_id",
         "start_time",
         "end_time",

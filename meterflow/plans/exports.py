@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow import DEFAULT_KEYS, EXPORT_TIES
 from meterflow.operators import readings as rd
 from meterflow.operators import risk as rk
-from meterflow.plans.fleet import INDICATOR_COLUMNS, VERDICT_COLUMNS, indicators_of, stored
+from meterflow.plans.fleet import INDICATOR_COLUMNS, VERDICT_COLUMNS, indicators_of
+from meterflow.session import stored
 from meterflow.sources import read_export_csv, read_register_exports
 
 K = list(DEFAULT_KEYS)

@@ -24,7 +24,7 @@ from meterflow.operators import profiles as pr
 from meterflow.operators import readings as rd
 from meterflow.operators import risk as rk
 from meterflow.operators import stats as st
-from meterflow.session import checkpoint_root, new_run_folder
+from meterflow.session import new_run_folder, stored
 from meterflow.sources import read_uplinks
 
 K = list(DEFAULT_KEYS)
@@ -35,18 +35,6 @@ def decoded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.hourly_readings(read_uplinks(spark, data_dir))
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
-
-    The detectors read the readings several times (series statistics, joins
-    back, run detection); reading a stored copy is far cheaper than scanning
-    and decoding the uplinks again for each branch, and a lost executor only
-    costs a re-read of the stored files.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def fleet_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table every detector reads: decoded once and written as Parquet for the job.
 
