@@ -6,6 +6,8 @@ as Parquet, and returns a lazy DataFrame with the report's columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -317,6 +319,35 @@ def detector_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return detector_details_of(fleet_readings(spark, data_dir))
 
 
+def votes_of(readings: DataFrame, keys=K, ties=UPLINK_TIES) -> DataFrame:
+    """Every reading with each detector's flag and ``votes``, the number of detectors that flag it.
+
+    A flag is null where its detector skips the series for too few readings. Detectors name the
+    readings they flag by ``uplink_id`` and ``pos``; these are gathered first and joined once.
+    """
+    flagged = {
+        "statistical": st.zscore_outliers(readings, keys),
+        "nighttime": nt.night_flow_readings(readings),
+        "continuous_flow": od.flow_period_members(readings, keys, ties),
+        "isolation_forest": fo.isolation_scores(readings, keys).where("is_anomaly"),
+        "baseline": bl.baseline_deviations(readings, keys),
+        "pattern": od.rolling_spikes(readings, keys, ties),
+        "dbscan": db.dbscan_noise(db.dbscan_labels(readings, keys, ties)),
+    }
+    needs = {"isolation_forest": "forest_eligible", "dbscan": "dbscan_eligible", "baseline": "baseline_eligible"}
+    named = [rows.select("uplink_id", "pos", F.lit(name).alias("detector")) for name, rows in flagged.items()]
+    found = reduce(DataFrame.union, named).groupBy("uplink_id", "pos").agg(F.collect_set("detector").alias("detectors"))
+    rows = join_on(readings, rd.detector_eligibility(readings, keys).drop("readings"), keys).join(found, ["uplink_id", "pos"], "left")
+    hit = {name: F.coalesce(F.array_contains("detectors", name), F.lit(False)) for name in flagged}
+    flags = [(F.when(F.col(needs[name]), flag) if name in needs else flag).alias(name) for name, flag in hit.items()]
+    return rows.select("uplink_id", "pos", *keys, "timestamp", "volume_m3", *flags, F.coalesce(F.size("detectors"), F.lit(0)).alias("votes"))
+
+
+def detector_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the verdict of each of the seven detectors on it, to find events that several agree on."""
+    return votes_of(fleet_readings(spark, data_dir))
+
+
 def detector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     r = fleet_readings(spark, data_dir)
     counts = {
