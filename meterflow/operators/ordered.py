@@ -1,21 +1,16 @@
 """Operators that follow each series in time order: deltas, rolling windows, flow runs.
 
-A plain ``Window.partitionBy(series).orderBy(time)`` puts a whole series in one
-task, and one meter may hold a third of all rows. These operators therefore
-work in two levels:
-
-1. rows are windowed per *(series, timestamp)* group, ordered by the tie
-   columns, so a hot meter is spread over one group per reported hour;
-2. a small per-group summary (one row per series and distinct timestamp, so its
-   size follows the time span, not the row count) is windowed per series and
-   carries what crosses from one timestamp to the next: the previous reading,
-   the last few volumes, or whether a flow run is still open.
-
-Windows, aggregates and joins all use one never-null column, ``__series``, so the
-rows are shuffled once and only the summary is moved to them.
-
-The result equals the single-window definition exactly; tests check that
-against a direct per-series window on small data.
+A plain ``Window.partitionBy(series).orderBy(time)`` puts a whole series in one task, and one
+meter may hold a third of all rows, or even report them all for the same hour. These operators
+are prefix scans over even parts instead:
+
+1. the readings are sorted by series, time and ties over the whole cluster and dealt to tasks in
+   even ranges, so a hot series covers many parts and a small one shares its part with others;
+2. each part is windowed by itself;
+3. one record per series and part says what the part hands on to the next: its last reading, its
+   last few volumes, or how many flow runs began in it.
+
+The result equals a sequential scan of each series; tests check that.
 """
 
 from __future__ import annotations
@@ -28,6 +23,7 @@ from pyspark.sql import functions as F
 from meterflow import DEFAULT_KEYS, UPLINK_TIES
 from meterflow.functions.series import keep_where
 from meterflow.functions.thresholds import exceeds
+from meterflow.session import stored
 
 
 FLOW_THRESHOLD = 0.005
@@ -48,17 +44,48 @@ def _with_series(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return readings.withColumn("__series", F.col(keys[0]) if _plain(readings, keys) else F.struct(*keys))
 
 
-def _in_group(ties: Sequence[str]) -> Window:
-    return Window.partitionBy("__series", "timestamp").orderBy(*ties)
+def in_parts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows sorted over the whole cluster, with ``__place``: its upper bits number the part, the lower 33 the row in it.
+
+    They are stored, as a range sort computed twice may cut its parts elsewhere.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ranged.withColumn("__place", F.monotonically_increasing_id()))
+
+
+def part_of(place: Column) -> Column:
+    """The part that holds a place of ``in_parts``."""
+    return F.shiftright(place, 33)
+
+
+def numbered_log(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows in order, with their ``position`` 0, 1, 2, ... over the whole table.
+
+    Only the parts' row counts meet in one task.
+    """
+    placed = in_parts(rows, order).withColumn("__part", part_of(F.col("__place")))
+    sizes = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")
+    starts = sizes.select("__part", (before - F.shiftleft("__part", 33)).alias("__shift"))
+    numbered = placed.join(F.broadcast(starts), "__part")
+    return numbered.orderBy(*order).select((F.col("__place") + F.col("__shift")).alias("position"), *rows.columns)
+
+
+def _series_parts(readings: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> DataFrame:
+    """The readings with ``__series``, the ``__part`` they lie in and their ``__place`` in the order of all readings."""
+    placed = in_parts(_with_series(readings, keys), ["__series", "timestamp", *ties])
+    return placed.withColumn("__part", part_of(F.col("__place")))
 
 
-def _across_groups() -> Window:
-    return Window.partitionBy("__series").orderBy("timestamp")
+_PART = ["__series", "__part"]
 
 
-def _with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
-    """Attach each group's summary. It has a row per series and hour: too many to broadcast, whatever the size estimate says."""
-    return rows.join(summary.hint("merge"), ["__series", "timestamp"])
+def _in_part() -> Window:
+    return Window.partitionBy(*_PART).orderBy("__place")
+
+
+def _across_parts() -> Window:
+    return Window.partitionBy("__series").orderBy("__part")
 
 
 def _hours_between(later: Column, earlier: Column) -> Column:
@@ -69,25 +96,16 @@ def reading_deltas(
     readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, ties: Sequence[str] = UPLINK_TIES
 ) -> DataFrame:
     """Hours and volume change since the previous reading of the series (null for the first)."""
-    wg = _in_group(ties)
-    rows = (
-        _with_series(readings, keys)
-        .withColumn("__k", F.row_number().over(wg))
-        .withColumn("__prev_v", F.lag(F.col("volume_m3")).over(wg))
-    )
-    groups = rows.groupBy("__series", "timestamp").agg(F.max_by(F.col("volume_m3"), F.col("__k")).alias("__last_v"))
-    wt = _across_groups()
-    carry = groups.select(
-        "__series",
-        "timestamp",
-        F.lag("timestamp").over(wt).alias("__prev_ts"),
-        F.lag("__last_v").over(wt).alias("__prev_last_v"),
-    )
-    first = F.col("__k") == 1
-    return _with_summary(rows, carry).select(
+    parts = _series_parts(readings, keys, ties)
+    reading = F.struct("timestamp", "volume_m3")
+    last = parts.groupBy(*_PART).agg(F.max_by(reading, "__place").alias("__last"))
+    handed = last.select(*_PART, F.lag("__last").over(_across_parts()).alias("__handed"))
+    # only a part's first reading has none before it in the part
+    before = F.coalesce("__before", "__handed")
+    return parts.withColumn("__before", F.lag(reading).over(_in_part())).join(handed, _PART).select(
         *readings.columns,
-        F.when(first, _hours_between(F.col("timestamp"), F.col("__prev_ts"))).otherwise(F.lit(0.0)).alias("time_diff_hours"),
-        (F.col("volume_m3") - F.when(first, F.col("__prev_last_v")).otherwise(F.col("__prev_v"))).alias("volume_diff"),
+        _hours_between(F.col("timestamp"), before["timestamp"]).alias("time_diff_hours"),
+        (F.col("volume_m3") - before["volume_m3"]).alias("volume_diff"),
     )
 
 
@@ -102,37 +120,34 @@ def rolling_windows(
     keys: Sequence[str] = DEFAULT_KEYS,
     ties: Sequence[str] = UPLINK_TIES,
     window: int = ROLLING_WINDOW,
+    include_current: bool = True,
 ) -> DataFrame:
-    """Each reading with ``__frame``: its volume and up to ``window - 1`` volumes before it."""
+    """Each reading with ``__frame``: the volumes of the last ``window`` readings.
+
+    These end with the reading itself or, without ``include_current``, with the one before it.
+    """
     if window < 1:
         raise ValueError("window must be at least 1")
-    back = window - 1
-    wg = _in_group(ties)
-    rows = (
-        _with_series(readings, keys)
-        .withColumn("__k", F.row_number().over(wg))
-        .withColumn("__n", F.count(F.lit(1)).over(wg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .withColumn("__in", F.collect_list(F.col("volume_m3")).over(wg.rowsBetween(-back, 0)))
+    back = window - 1 if include_current else window
+    parts = _series_parts(readings, keys, ties)
+    w = _in_part()
+    rows = parts.withColumn("__in", F.collect_list("volume_m3").over(w.rowsBetween(-back, 0 if include_current else -1)))
+    place = F.struct("__place", "volume_m3")
+    latest = parts.withColumn("__left", F.row_number().over(Window.partitionBy(*_PART).orderBy(F.desc("__place"))))
+    tails = latest.where(F.col("__left") <= back).groupBy(*_PART).agg(
+        F.transform(F.array_sort(F.collect_list(place)), lambda x: x["volume_m3"]).alias("__tail")
     )
-    if back == 0:
-        return rows.withColumn("__frame", F.col("__in")).drop("__series", "__k", "__n", "__in")
-    tails = rows.where(F.col("__k") == F.col("__n")).select(
-        "__series", "timestamp", _last_n(F.col("__in"), back).alias("__tail")
+    handed = tails.select(
+        *_PART, _last_n(F.flatten(F.collect_list("__tail").over(_across_parts().rowsBetween(-max(back, 1), -1))), back).alias("__handed")
     )
-    wt = _across_groups()
-    carry = tails.select(
-        "__series",
-        "timestamp",
-        _last_n(F.flatten(F.collect_list("__tail").over(wt.rowsBetween(-back, -1))), back).alias("__carry"),
-    )
-    joined = _with_summary(rows, carry)
     missing = F.lit(window) - F.size("__in")
-    frame = F.when(missing > 0, F.concat(_last_n(F.col("__carry"), missing), F.col("__in"))).otherwise(F.col("__in"))
-    return joined.withColumn("__frame", frame).drop("__series", "__k", "__n", "__in", "__carry")
+    frame = F.when((missing > 0) & F.col("__handed").isNotNull(), F.concat(_last_n(F.col("__handed"), missing), F.col("__in")))
+    joined = rows.join(handed, _PART, "left").withColumn("__frame", F.coalesce(frame, F.col("__in")))
+    return joined.select(*readings.columns, "__frame")
 
 
 def _frame_mean(frame: Column) -> Column:
-    return F.aggregate(frame, F.lit(0.0), lambda acc, x: acc + x) / F.size(frame)
+    return F.try_divide(F.aggregate(frame, F.lit(0.0), lambda acc, x: acc + x), F.size(frame))
 
 
 def _frame_std(frame: Column, mean: Column) -> Column:
@@ -145,9 +160,10 @@ def rolling_stats(
     keys: Sequence[str] = DEFAULT_KEYS,
     ties: Sequence[str] = UPLINK_TIES,
     window: int = ROLLING_WINDOW,
+    include_current: bool = True,
 ) -> DataFrame:
-    """Mean and sample std of each reading and the ``window - 1`` readings before it (rows)."""
-    framed = rolling_windows(readings, keys, ties, window)
+    """Mean and sample std of each reading and the ``window - 1`` before it or, without ``include_current``, of the ``window`` before it."""
+    framed = rolling_windows(readings, keys, ties, window, include_current)
     mean = _frame_mean(F.col("__frame"))
     return (
         framed.withColumn("rolling_mean", mean)
@@ -162,70 +178,67 @@ def rolling_spikes(
     ties: Sequence[str] = UPLINK_TIES,
     window: int = ROLLING_WINDOW,
     sigmas: float = SPIKE_SIGMAS,
+    include_current: bool = True,
 ) -> DataFrame:
     """Readings above ``rolling mean + sigmas * rolling std``.
 
-    The current reading sits in its own window, so with six rows no value can be
-    more than about 2.04 sample deviations above the mean and the default never
-    fires; a window of 12 can.
+    With the current reading in its own window of six, no value can be more than about 2.04
+    sample deviations above the mean, so the default never fires. A window of 12 can, and so
+    can any window without ``include_current``.
     """
-    stats = rolling_stats(readings, keys, ties, window)
+    stats = rolling_stats(readings, keys, ties, window, include_current)
     bound = F.col("rolling_mean") + F.lit(sigmas) * F.col("rolling_std")
     return keep_where(stats, F.col("rolling_std").isNotNull() & exceeds(F.col("volume_m3"), bound))
 
 
-def flow_segments(
+def flow_pieces(
     readings: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
     ties: Sequence[str] = UPLINK_TIES,
     threshold: float = FLOW_THRESHOLD,
     max_gap_hours: float = FLOW_MAX_GAP_HOURS,
 ) -> tuple[DataFrame, DataFrame]:
-    """Rows tagged with their segment, and the segments with the number of their run.
+    """Readings tagged with their piece of a flow run, and the pieces with the number of their run.
 
-    Within a timestamp group the low readings cut the rows into segments
-    (``__seg`` counts the lows up to a row); a group's first segment continues
-    the previous group's last segment when that one holds high readings and
-    lies within the gap. Runs are numbered per series from one record per group:
-    how many lows it has and whether it ends in high readings.
+    A run begins at a high reading that doesn't continue the one before it, and reaches to the
+    next run; the low readings in it count for nothing. Parts cut runs into pieces: a part's
+    piece 0 belongs to a run that began in an earlier part.
     """
-    high = F.col("volume_m3") > F.lit(threshold)
-    wg = _in_group(ties)
-    rows = (
-        _with_series(readings, keys)
-        .withColumn("__high", high)
-        .withColumn("__seg", F.sum(F.when(high, 0).otherwise(1)).over(wg.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    # A low reading is counted with the segment that starts after it, so the last
-    # segment of a group always has a row, even when it holds no high reading.
-    hv = F.when(F.col("__high"), F.col("volume_m3"))
-    segments = rows.groupBy("__series", "timestamp", "__seg").agg(
-        F.count_if("__high").alias("__seg_n"), F.sum(hv).alias("__seg_sum"), F.max(hv).alias("__seg_max")
-    )
-    groups = segments.groupBy("__series", "timestamp").agg(
-        F.max("__seg").alias("__lows"), F.max_by("__seg_n", "__seg").alias("__open_n")
+    parts = _series_parts(readings, keys, ties).withColumn("__high", F.col("volume_m3") > threshold)
+    reading = F.struct("timestamp", F.col("__high").alias("high"))
+
+    def begins(now: Column, before: Column) -> Column:
+        soon = _hours_between(now["timestamp"], before["timestamp"]) <= max_gap_hours
+        return (now["high"] & ~F.coalesce(before["high"] & soon, F.lit(False))).cast("int")
+
+    w = _in_part()
+    before = F.lag(reading).over(w)
+    # whether a part's first reading begins a run is known only from the part before
+    rows = parts.withColumn("__begins", F.when(before.isNull(), 0).otherwise(begins(reading, before)))
+    rows = rows.withColumn("__piece", F.sum("__begins").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    at, volume = F.when(F.col("__high"), F.col("timestamp")), F.when(F.col("__high"), F.col("volume_m3"))
+    pieces = rows.groupBy(*_PART, "__piece").agg(
+        F.count_if("__high").alias("__n"), F.sum(volume).alias("__sum"), F.max(volume).alias("__max"), F.min(at).alias("__start"), F.max(at).alias("__end"),
+        F.min_by(reading, "__place").alias("__first"), F.max_by(reading, "__place").alias("__last"),
     )
-    wt = _across_groups()
-    continues = F.coalesce(
-        (F.lag("__open_n").over(wt) > 0) & (_hours_between(F.col("timestamp"), F.lag("timestamp").over(wt)) <= max_gap_hours),
-        F.lit(False),
+    ends = pieces.groupBy(*_PART).agg(
+        F.max("__piece").alias("__begun"), F.min_by("__first", "__piece").alias("__first"), F.max_by("__last", "__piece").alias("__last")
     )
-    started = groups.withColumn("__started", F.when(continues, 0).otherwise(1) + F.col("__lows"))
-    first_run = F.sum("__started").over(wt.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__lows")
-    numbered = started.select("__series", "timestamp", first_run.alias("__first_run"))
-    runs = _with_summary(segments, numbered).withColumn("__run", F.col("__first_run") + F.col("__seg"))
-    return rows, runs.drop("__first_run")
+    wt = _across_parts()
+    opened = ends.withColumn("__opens", begins(F.col("__first"), F.lag("__last").over(wt)))
+    runs_before = F.sum(F.col("__opens") + F.col("__begun")).over(wt.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__begun")
+    numbered = pieces.join(opened.select(*_PART, runs_before.alias("__runs")), _PART)
+    return rows, numbered.withColumn("__run", F.col("__runs") + F.col("__piece")).drop("__runs")
 
 
-def _long_runs(segments: DataFrame, min_readings: int) -> DataFrame:
+def _long_runs(pieces: DataFrame, min_readings: int) -> DataFrame:
     """The runs that are periods, with their totals."""
-    at = F.when(F.col("__seg_n") > 0, F.col("timestamp"))
-    runs = segments.groupBy("__series", "__run").agg(
-        F.min(at).alias("start_time"),
-        F.max(at).alias("end_time"),
-        F.sum("__seg_n").alias("duration_hours"),
-        F.sum("__seg_sum").alias("total_volume"),
-        F.max("__seg_max").alias("max_volume"),
+    runs = pieces.groupBy("__series", "__run").agg(
+        F.min("__start").alias("start_time"),
+        F.max("__end").alias("end_time"),
+        F.sum("__n").alias("duration_hours"),
+        F.sum("__sum").alias("total_volume"),
+        F.max("__max").alias("max_volume"),
     )
     return runs.where(F.col("duration_hours") >= min_readings)
 
@@ -249,8 +262,12 @@ def flow_run_totals(
     min_readings: int = FLOW_MIN_READINGS,
 ) -> DataFrame:
     """One row per period with its ``duration_hours`` (readings) and ``total_volume``, for totals that need no numbering."""
-    _, segments = flow_segments(readings, keys, ties, threshold, max_gap_hours)
-    return _long_runs(segments, min_readings).select(*_keys_of_series(readings, keys), "duration_hours", "total_volume")
+    _, pieces = flow_pieces(_flow_columns(readings, keys, ties), keys, ties, threshold, max_gap_hours)
+    return _long_runs(pieces, min_readings).select(*_keys_of_series(readings, keys), "duration_hours", "total_volume")
+
+
+def _flow_columns(readings: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> DataFrame:
+    return readings.select(*dict.fromkeys([*keys, "timestamp", *ties, "volume_m3"]))
 
 
 def _keys_of_series(readings: DataFrame, keys: Sequence[str]) -> list[Column]:
@@ -265,9 +282,9 @@ def flow_period_summaries(
     max_gap_hours: float = FLOW_MAX_GAP_HOURS,
     min_readings: int = FLOW_MIN_READINGS,
 ) -> DataFrame:
-    """One row per period: ``period_id``, start, end, readings, volume and peak, from segments alone."""
-    _, segments = flow_segments(readings, keys, ties, threshold, max_gap_hours)
-    return _numbered(_long_runs(segments, min_readings)).select(
+    """One row per period: ``period_id``, start, end, readings, volume and peak, from pieces alone."""
+    _, pieces = flow_pieces(_flow_columns(readings, keys, ties), keys, ties, threshold, max_gap_hours)
+    return _numbered(_long_runs(pieces, min_readings)).select(
         *_keys_of_series(readings, keys),
         "period_id",
         "start_time",
@@ -292,12 +309,9 @@ def flow_period_members(
     A run is a maximal sequence of readings above ``threshold`` each at most
     ``max_gap_hours`` after the previous; a low reading or a longer gap ends it.
     Runs of at least ``min_readings`` readings are periods, an open one included.
-    Member rows are found by joining back on their segment.
+    Member rows are found by joining back on their piece.
     """
-    rows, segments = flow_segments(readings, keys, ties, threshold, max_gap_hours)
-    periods = _numbered(_long_runs(segments, min_readings)).select("__series", "__run", "period_id")
-    placed = segments.where(F.col("__seg_n") > 0).join(periods, ["__series", "__run"])
-    members = rows.where("__high").join(
-        placed.select("__series", "timestamp", "__seg", "period_id").hint("merge"), ["__series", "timestamp", "__seg"]
-    )
-    return members.select(*readings.columns, "period_id")
+    rows, pieces = flow_pieces(readings, keys, ties, threshold, max_gap_hours)
+    periods = _numbered(_long_runs(pieces, min_readings)).select("__series", "__run", "period_id")
+    placed = pieces.join(periods, ["__series", "__run"]).select(*_PART, "__piece", "period_id")
+    return rows.where("__high").join(placed, [*_PART, "__piece"]).select(*readings.columns, "period_id")

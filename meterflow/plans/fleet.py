@@ -65,6 +65,12 @@ def hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, decoded_readings(spark, data_dir), "readings", partition_by="date")
 
 
+def ordered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readings as one numbered log in time order, for replay, paging and export."""
+    log = od.numbered_log(decoded_readings(spark, data_dir), ["timestamp", *UPLINK_TIES])
+    return log.select("position", "uplink_id", "pos", "device_name", "timestamp", "volume_m3")
+
+
 def register_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the register entries that cannot be decoded, with the reason."""
     return _written(spark, rd.register_decode_rejects(read_uplinks(spark, data_dir)), "decode_rejects")

@@ -5,7 +5,7 @@ matter, ``flow_period_members`` and ``leak_verdict_inputs``); ``reference_sql``
 prepends those as common table expressions over the raw tables, so the
 statement runs against views named after the meter tables. Flow runs and
 rolling windows are written as plain per-series windows, an independent
-statement of what the Spark jobs compute in two levels.
+statement of what the Spark jobs compute part by part.
 """
 
 from __future__ import annotations

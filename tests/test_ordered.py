@@ -1,8 +1,8 @@
-"""Two-level ordered operators equal a plain sequential scan of each series.
+"""Ordered operators that scan even parts equal a plain sequential scan of each series.
 
 Inputs are random and made up for the test, with many copies of the same hour,
-mixed high and low volumes, equal tie values and null message dates, which is
-where splitting a series by (series, hour) could go wrong.
+mixed high and low volumes, equal tie values and null message dates. Parts are
+kept apart, so that they cut series, hours and flow runs.
 """
 
 from __future__ import annotations
@@ -23,6 +23,14 @@ SCHEMA = (
 )
 
 
+@pytest.fixture(autouse=True)
+def many_parts(spark):
+    """Small inputs would otherwise share one part."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def random_readings(seed: int, n: int = 160):
     rng = np.random.default_rng(seed)
     base = datetime(2026, 3, 2)
@@ -68,14 +76,15 @@ def brute_members(rows, threshold=0.005, gap=2.0, min_len=3):
     return out
 
 
-def brute_rolling(rows, window=6):
+def brute_rolling(rows, window=6, include_current=True):
     out = {}
     for _, g in ordered_groups(rows):
         vals = g.volume_m3.tolist()
         for i, r in enumerate(g.itertuples()):
-            frame = np.array(vals[max(0, i - window + 1) : i + 1])
+            end = i + 1 if include_current else i
+            frame = np.array(vals[max(0, end - window) : end])
             std = float(np.std(frame, ddof=1)) if len(frame) > 1 else None
-            out[(r.uplink_id, r.pos)] = (float(frame.mean()), std)
+            out[(r.uplink_id, r.pos)] = (float(frame.mean()) if len(frame) else None, std)
     return out
 
 
@@ -117,3 +126,42 @@ def test_rolling_and_deltas_match_sequential_scan(spark, seed):
         assert (r.time_diff_hours is None) == (hours is None)
         if hours is not None:
             assert abs(r.time_diff_hours - hours) < 1e-12 and abs(r.volume_diff - dv) < 1e-12
+
+
+@pytest.mark.parametrize("window", [1, 2, 6, 40])
+def test_rolling_over_earlier_readings_only(spark, window):
+    rows = random_readings(window)
+    want = brute_rolling(rows, window, include_current=False)
+    for r in ordered.rolling_stats(spark.createDataFrame(rows, SCHEMA), K, UPLINK_TIES, window, include_current=False).collect():
+        assert (r.rolling_mean, r.rolling_std) == pytest.approx(want[(r.uplink_id, r.pos)], abs=1e-12)
+
+
+def test_default_window_fires_without_the_current_reading(spark):
+    base = datetime(2026, 3, 2)
+    volumes = [0.01, 0.012, 0.011, 0.01, 0.012, 0.011, 0.5, 0.01]
+    rows = [(i, 0, "a", base, base + timedelta(hours=i), v, i, 0, base.date()) for i, v in enumerate(volumes)]
+    readings = spark.createDataFrame(rows, SCHEMA)
+    assert ordered.rolling_spikes(readings).count() == 0
+    assert [r.uplink_id for r in ordered.rolling_spikes(readings, include_current=False).collect()] == [6]
+
+
+def test_a_series_with_one_hour_spreads_over_all_tasks(spark):
+    base = datetime(2026, 3, 2)
+    rng = np.random.default_rng(5)
+    rows = [(i, 0, "a", base, base, float(rng.choice([0.0, 0.02, 0.03, 0.04, 0.05])), 0, 0, base.date()) for i in range(4000)]
+    readings = spark.createDataFrame(rows, SCHEMA)
+    placed = ordered.in_parts(readings, ["device_name", "timestamp", *UPLINK_TIES])
+    sizes = [r["count"] for r in placed.groupBy(ordered.part_of(placed["__place"])).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1000
+    got = {(r.uplink_id, r.pos): r.period_id for r in ordered.flow_period_members(readings, K, UPLINK_TIES).collect()}
+    assert got == brute_members(rows) and len(got) > 2000
+
+
+def test_numbered_log(spark):
+    rows = random_readings(9)
+    order = ["timestamp", *UPLINK_TIES]
+    log = ordered.numbered_log(spark.createDataFrame(rows, SCHEMA), order).collect()
+    assert [r.position for r in log] == list(range(len(rows)))
+    key = lambda r: (r[4], r[3] is not None, r[3] or r[4], r[0], r[1])
+    assert [(r.uplink_id, r.pos) for r in log] == [(r[0], r[1]) for r in sorted(rows, key=key)]
+    assert ordered.numbered_log(spark.createDataFrame([], SCHEMA), order).count() == 0
