@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import DEFAULT_KEYS
@@ -181,16 +181,27 @@ def export_readings(exports: DataFrame) -> DataFrame:
     )
 
 
-def typed_exports(exports: DataFrame) -> DataFrame:
-    """The export with a parsed message time; a bad time becomes null instead of failing the read."""
+def readable_entries(registers: Column) -> Column:
+    """How many readings an export's register text holds."""
     matches = F.filter(
-        quoted_entries(F.col("message_volume_registers")),
+        quoted_entries(registers),
         lambda m: quoted_instant(m["clock"]).isNotNull() & quoted_volume(m["volume_text"]).isNotNull(),
     )
+    return F.coalesce(F.size(matches), F.lit(0)).cast("int")
+
+
+def register_text(registers: Column) -> Column:
+    """A register list as an export writes it: quoted entries in braces, with backslashes before quotes and backslashes."""
+    quoted = F.transform(registers, lambda e: F.concat(F.lit('"'), F.regexp_replace(e, r'(["\\])', r"\\$1"), F.lit('"')))
+    return F.concat(F.lit("{"), F.array_join(quoted, ",", "NULL"), F.lit("}"))
+
+
+def typed_exports(exports: DataFrame) -> DataFrame:
+    """The export with a parsed message time; a bad time becomes null instead of failing the read."""
     return exports.select(
         "device_name",
         export_message_time(F.col("message_date")).alias("message_date"),
         F.col("message_date").alias("message_date_text"),
         "message_volume_registers",
-        F.coalesce(F.size(matches), F.lit(0)).cast("int").alias("entries"),
+        readable_entries(F.col("message_volume_registers")).alias("entries"),
     )

@@ -9,13 +9,15 @@ export, then by entry position.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow import DEFAULT_KEYS, EXPORT_TIES
 from meterflow.operators import readings as rd
 from meterflow.operators import risk as rk
 from meterflow.plans.fleet import INDICATOR_COLUMNS, VERDICT_COLUMNS, indicators_of
-from meterflow.session import stored
-from meterflow.sources import read_export_csv, read_register_exports
+from meterflow.session import new_run_folder, stored
+from meterflow.sources import read_export_csv, read_register_exports, read_uplinks
+from meterflow.sources.tables import read_csv, write_csv
 
 K = list(DEFAULT_KEYS)
 
@@ -51,3 +53,15 @@ def export_leak_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leak indicator report computed from the text export."""
     readings = stored(rd.export_readings(read_register_exports(spark, data_dir)))
     return indicators_of(readings, K, EXPORT_TIES).select(*INDICATOR_COLUMNS)
+
+
+def uplink_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the uplink table over as CSV files in the form of a text export, and show what arrives.
+
+    The rows come from the written files; ``decoded`` counts the readings that the text form keeps.
+    """
+    folder = new_run_folder(spark, "uplink_csv_export")
+    registers = F.col("message_volume_registers")
+    write_csv(read_uplinks(spark, data_dir).withColumn("message_volume_registers", rd.register_text(registers)), folder)
+    schema = "uplink_id bigint, device_name string, message_date timestamp, message_volume_registers string"
+    return read_csv(spark, folder, schema).withColumn("decoded", rd.readable_entries(registers))

@@ -7,6 +7,7 @@ the row's position in the export, which orders readings that share a timestamp.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,6 +78,28 @@ def read_register_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(raw.select(*EXPORT_TEXT_SCHEMA.fieldNames(), _file_row_position().alias("row_pos")))
 
 
+CSV_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+"""How this library writes and reads CSV: quotes are doubled, and blanks at either end of a text stay."""
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """CSV files that ``write_csv`` wrote; texts may hold line breaks, and an empty text isn't null.
+
+    Spark turns every field equal to ``nullValue`` into null, so that is a text that no file holds.
+    """
+    reader = spark.read.schema(schema).options(multiLine=True, timestampFormat=CSV_TIME, **CSV_OPTIONS)
+    return reader.option("nullValue", uuid.uuid4().hex).csv(path)
+
+
+def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a new folder of CSV files that ``read_csv`` gives back unchanged."""
+    writer = df.write.mode("errorifexists").options(timestampFormat=CSV_TIME, **CSV_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.csv(path)
+
+
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """The text export as a CSV file with a header, all columns as text.
 

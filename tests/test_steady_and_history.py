@@ -14,6 +14,7 @@ from meterflow.operators.risk import leak_verdict
 from meterflow.operators.stats import zscore_outliers
 from meterflow.plans import fleet, messages, windows
 from meterflow.sources import read_uplinks
+from meterflow.sources.tables import read_csv, write_csv
 from meterflow.streaming import readings as streaming
 
 START = datetime(2026, 3, 2)
@@ -51,12 +52,12 @@ def test_every_tree_draws_from_the_whole_series(spark):
     assert 0 < sum(s < 0 for s in one.values()) <= 1200
 
 
-def test_csv_report_keeps_names_exact(spark, tmp_path):
-    rows = [(name, 1.5) for name in ("WM-1", " WM-1", "WM-1 ", 'a"b', "a,b")]
-    windows._write_csv(spark.createDataFrame(rows, "device_name string, v double"), f"{tmp_path}/report")
-    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    back = spark.read.options(**options).schema("device_name string, v double").csv(f"{tmp_path}/report")
-    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+def test_csv_keeps_texts_exact(spark, tmp_path):
+    names = ["WM-1", " WM-1", "WM-1 ", 'a"b', "a,b", "", None, "two\nlines", "two\r\nlines", "\r", '\\"', "\\", '"', "#", "\u3000\u00e9\U0001f4a7", "NULL", "\t"]
+    rows = [(i, name, START + timedelta(microseconds=i)) for i, name in enumerate(names)]
+    schema = "i int, device_name string, sent timestamp"
+    write_csv(spark.createDataFrame(rows, schema).coalesce(1), f"{tmp_path}/report")
+    assert sorted(tuple(r) for r in read_csv(spark, f"{tmp_path}/report", schema).collect()) == rows
 
 
 def test_unreadable_newest_message_moves_the_window(spark, tmp_path):
