@@ -45,6 +45,16 @@ CONTAMINATION = 0.1
 SEED = 42
 EULER_GAMMA = 0.5772156649015329
 FEATURE_COLUMNS = ("volume_z", "hour_z", "weekday_z")
+_RAW = ["volume_m3", "hour", "day_of_week"]
+_SCORED = [
+    T.StructField("volume_m3", T.DoubleType()), T.StructField("hour", T.IntegerType()),
+    T.StructField("day_of_week", T.IntegerType()), T.StructField("anomaly_score", T.DoubleType()),
+]
+_INTS, _DOUBLES = T.ArrayType(T.IntegerType()), T.ArrayType(T.DoubleType())
+_MODEL = {
+    "feature": _INTS, "threshold": _DOUBLES, "left": _INTS, "right": _INTS, "leaf_path": _DOUBLES, "roots": _INTS,
+    "mean": _DOUBLES, "std": _DOUBLES, "cut": T.DoubleType(), "sample_size": T.IntegerType(),
+}
 
 
 def average_path_length(n: np.ndarray) -> np.ndarray:
@@ -163,7 +173,8 @@ def mean_path_length(forest: dict, points: np.ndarray) -> np.ndarray:
         fi = np.where(inner, f, 0)
         go_left = points[cols, fi] <= threshold[node]
         node = np.where(inner, np.where(go_left, left[node], right[node]), node)
-    return leaf_path[node].mean(axis=0)
+    # one row per point: NumPy then adds its trees up in the same order, however many points there are
+    return np.ascontiguousarray(leaf_path[node].T).mean(axis=1)
 
 
 def weighted_standardize(values: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,6 +195,37 @@ def weighted_quantile(values: np.ndarray, weight: np.ndarray, q: float) -> float
     return float(at(lo) + (at(hi) - at(lo)) * (pos - lo))
 
 
+def fit_model(
+    values: np.ndarray, weight: np.ndarray, rng: np.random.Generator, n_trees: int, max_samples: int, contamination: float
+) -> dict:
+    """A forest with its scaling, and the score below which ``contamination`` of the readings lie."""
+    mean, std = weighted_standardize(values, weight)
+    forest = grow_forest((values - mean) / std, rng, n_trees, max_samples, weight)
+    model = {**forest, "mean": mean, "std": std, "cut": 0.0}
+    return {**model, "cut": weighted_quantile(model_scores(model, values), weight, contamination)}
+
+
+def model_scores(model: dict, values: np.ndarray) -> np.ndarray:
+    """How far each row lies above the model's cut-off; anomalies are below 0."""
+    depth = mean_path_length(model, (values - model["mean"]) / model["std"])
+    c = average_path_length(np.asarray([model["sample_size"]]))[0]
+    return (-np.power(2.0, -depth / c) if c > 0 else np.full(len(values), -0.5)) - model["cut"]
+
+
+def _weighted_points(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return readings.groupBy(*keys, *_RAW).agg(F.count(F.lit(1)).alias("__w"))
+
+
+def _key_fields(readings: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
+    return [f for f in readings.schema.fields if f.name in keys]
+
+
+def _fit_points(pts: pd.DataFrame, keys: Sequence[str], seed: int, *settings) -> dict:
+    """The model of one series' weighted points, which must be in order of their values."""
+    rng = np.random.default_rng(series_seed(seed, tuple(pts.iloc[0][k] for k in keys)))
+    return fit_model(pts[_RAW].to_numpy(dtype=float), pts["__w"].to_numpy(dtype=float), rng, *settings)
+
+
 def isolation_scores(
     readings: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
@@ -199,42 +241,56 @@ def isolation_scores(
     10th-percentile cut-off. Scores are joined back to the readings.
     """
     keys = list(keys)
-    raw = ["volume_m3", "hour", "day_of_week"]
-    points = readings.groupBy(*keys, *raw).agg(F.count(F.lit(1)).alias("__w"))
-    key_fields = [f for f in readings.schema.fields if f.name in keys]
-    schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("volume_m3", T.DoubleType()),
-            T.StructField("hour", T.IntegerType()),
-            T.StructField("day_of_week", T.IntegerType()),
-            T.StructField("anomaly_score", T.DoubleType()),
-        ]
-    )
+    schema = T.StructType(_key_fields(readings, keys) + _SCORED)
 
     def fit_and_score(pts: pd.DataFrame) -> pd.DataFrame:
         if pts["__w"].sum() < FOREST_MIN_READINGS:
             return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        pts = pts.sort_values(raw)
-        weight = pts["__w"].to_numpy(dtype=float)
-        values = pts[raw].to_numpy(dtype=float)
-        mean, std = weighted_standardize(values, weight)
-        scaled = (values - mean) / std
-        name = tuple(pts.iloc[0][k] for k in keys)
-        forest = grow_forest(scaled, np.random.default_rng(series_seed(seed, name)), n_trees, max_samples, weight)
-        depth = mean_path_length(forest, scaled)
-        c = average_path_length(np.asarray([forest["sample_size"]]))[0]
-        raw_score = -np.power(2.0, -depth / c) if c > 0 else np.full(len(pts), -0.5)
-        cut = weighted_quantile(raw_score, weight, contamination)
-        out = pts[[*keys, *raw]].copy()
-        out["anomaly_score"] = raw_score - cut
-        return out
-
-    scored = points.groupBy(*keys).applyInPandas(fit_and_score, schema)
-    out = join_on(readings, scored, [*keys, *raw])
+        pts = pts.sort_values(_RAW)
+        model = _fit_points(pts, keys, seed, n_trees, max_samples, contamination)
+        return pts[[*keys, *_RAW]].assign(anomaly_score=model_scores(model, pts[_RAW].to_numpy(dtype=float)))
+
+    scored = _weighted_points(readings, keys).groupBy(*keys).applyInPandas(fit_and_score, schema)
+    out = join_on(readings, scored, [*keys, *_RAW])
     return out.withColumn("is_anomaly", F.col("anomaly_score") < 0)
 
 
+def fit_models(
+    readings: DataFrame,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    n_trees: int = N_TREES,
+    max_samples: int = MAX_SAMPLES,
+    contamination: float = CONTAMINATION,
+    seed: int = SEED,
+) -> DataFrame:
+    """The model of each series with 10+ readings, one row each, to be stored and used by ``score_with_models``."""
+    keys = list(keys)
+    schema = T.StructType(_key_fields(readings, keys) + [T.StructField(n, t) for n, t in _MODEL.items()])
+
+    def fit(pts: pd.DataFrame) -> pd.DataFrame:
+        if pts["__w"].sum() < FOREST_MIN_READINGS:
+            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
+        model = _fit_points(pts.sort_values(_RAW), keys, seed, n_trees, max_samples, contamination)
+        return pts[keys].head(1).assign(**{name: [model[name]] for name in _MODEL})
+
+    return _weighted_points(readings, keys).groupBy(*keys).applyInPandas(fit, schema)
+
+
+def score_with_models(readings: DataFrame, models: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """The readings of series that have a model, with ``anomaly_score`` and ``is_anomaly`` by that model."""
+    keys = list(keys)
+    schema = T.StructType(_key_fields(readings, keys) + _SCORED)
+
+    def score(pts: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if pts.empty or model.empty:
+            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
+        return pts.assign(anomaly_score=model_scores(model.iloc[0].to_dict(), pts[_RAW].to_numpy(dtype=float)))
+
+    points = readings.select(*keys, *_RAW).distinct()
+    scored = points.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(score, schema)
+    return join_on(readings, scored, [*keys, *_RAW]).withColumn("is_anomaly", F.col("anomaly_score") < 0)
+
+
 def anomaly_summary(scores: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Per eligible series: anomaly count and share, mean score and largest anomalous volume."""
     return scores.groupBy(*keys).agg(

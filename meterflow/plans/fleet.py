@@ -28,6 +28,7 @@ from meterflow.operators import risk as rk
 from meterflow.operators import stats as st
 from meterflow.session import new_run_folder, stored
 from meterflow.sources import read_uplinks
+from meterflow.sources.tables import lookback_start
 
 K = list(DEFAULT_KEYS)
 
@@ -246,6 +247,17 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def new_week_anomalies(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Score the newest week's readings with models fitted on earlier ones and stored, so that a new leak can't pass for normal."""
+    readings = fleet_readings(spark, data_dir)
+    newest = read_uplinks(spark, data_dir).agg(F.max("message_date")).first()[0]
+    start = F.lit(lookback_start(newest, days) if newest else None).cast("timestamp")
+    models = _written(spark, fo.fit_models(readings.where(F.col("message_date") < start), K), "anomaly_models")
+    return fo.score_with_models(readings.where(F.col("message_date") >= start), models, K).select(
+        "uplink_id", "pos", "device_name", "timestamp", "volume_m3", "anomaly_score", "is_anomaly"
+    )
+
+
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.anomaly_summary(fo.isolation_scores(fleet_readings(spark, data_dir), K), K)
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import numpy as np
 from pyspark.sql import functions as F
 
+from meterflow.operators import forest
 from meterflow.operators.forest import average_path_length, grow_forest, isolation_scores, mean_path_length, weighted_quantile
 from meterflow.operators.readings import READING_COLUMNS
 
@@ -65,3 +66,21 @@ def test_scores_flag_a_tenth_and_ignore_layout(spark):
         assert g.is_anomaly.sum() > 0
     m1 = a[a.device_name == "m1"]
     assert m1.loc[m1.uplink_id == 1050, "anomaly_score"].iloc[0] == m1.anomaly_score.min()
+
+
+def test_stored_models_score_later_readings(spark, tmp_path):
+    """Hours of a steady week, made up for the test; then a leak, and a series too short for a model."""
+    schema = "i int, device_name string, volume_m3 double, hour int, day_of_week int"
+    rng = np.random.default_rng(3)
+    week = [(i, name, round(float(rng.uniform(0.01, 0.05)), 3), i % 24, i // 24) for name in ("a", None) for i in range(168)]
+    training = spark.createDataFrame([*week, *((i, "short", 0.01, i, 0) for i in range(9))], schema)
+    forest.fit_models(training).write.parquet(f"{tmp_path}/models")
+    models = spark.read.parquet(f"{tmp_path}/models")
+    score = lambda rows: {r.i: (r.anomaly_score, r.is_anomaly) for r in forest.score_with_models(spark.createDataFrame(rows, schema), models).collect()}
+    new = [(0, "a", 0.03, 12, 3), (1, "a", 5.0, 3, 6), (2, "a", 9.0, 3, 6), (3, None, 5.0, 3, 6), (4, "short", 5.0, 3, 6), (5, "new", 5.0, 3, 6)]
+    scores = score(new)
+    assert {i: flagged for i, (_, flagged) in scores.items()} == {0: False, 1: True, 2: True, 3: True}
+    assert scores[1] == scores[2] and score(new[:1]) == {0: scores[0]}
+    own = {(r.device_name, r.i): r.anomaly_score for r in forest.isolation_scores(training).collect()}
+    again = {(r.device_name, r.i): r.anomaly_score for r in forest.score_with_models(training, models).collect()}
+    assert own == again and len(own) == 336
