@@ -77,6 +77,7 @@ def _series_parts(readings: DataFrame, keys: Sequence[str], ties: Sequence[str])
     return placed.withColumn("__part", part_of(F.col("__place")))
 
 
+# What parts hand on has a record for every series: too many to broadcast, whatever the size estimate says.
 _PART = ["__series", "__part"]
 
 
@@ -102,7 +103,7 @@ def reading_deltas(
     handed = last.select(*_PART, F.lag("__last").over(_across_parts()).alias("__handed"))
     # only a part's first reading has none before it in the part
     before = F.coalesce("__before", "__handed")
-    return parts.withColumn("__before", F.lag(reading).over(_in_part())).join(handed, _PART).select(
+    return parts.withColumn("__before", F.lag(reading).over(_in_part())).join(handed.hint("merge"), _PART).select(
         *readings.columns,
         _hours_between(F.col("timestamp"), before["timestamp"]).alias("time_diff_hours"),
         (F.col("volume_m3") - before["volume_m3"]).alias("volume_diff"),
@@ -142,7 +143,7 @@ def rolling_windows(
     )
     missing = F.lit(window) - F.size("__in")
     frame = F.when((missing > 0) & F.col("__handed").isNotNull(), F.concat(_last_n(F.col("__handed"), missing), F.col("__in")))
-    joined = rows.join(handed, _PART, "left").withColumn("__frame", F.coalesce(frame, F.col("__in")))
+    joined = rows.join(handed.hint("merge"), _PART, "left").withColumn("__frame", F.coalesce(frame, F.col("__in")))
     return joined.select(*readings.columns, "__frame")
 
 
