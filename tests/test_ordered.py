@@ -165,3 +165,16 @@ def test_numbered_log(spark):
     key = lambda r: (r[4], r[3] is not None, r[3] or r[4], r[0], r[1])
     assert [(r.uplink_id, r.pos) for r in log] == [(r[0], r[1]) for r in sorted(rows, key=key)]
     assert ordered.numbered_log(spark.createDataFrame([], SCHEMA), order).count() == 0
+
+
+def test_long_series_are_windowed_in_bounded_parts(spark, monkeypatch):
+    # Readings are made up for the test: one meter flows without a break.
+    monkeypatch.setattr(ordered, "PART_ROWS", 64)
+    rows = spark.range(0, 1000, 1, 2).selectExpr(
+        "id uplink_id", "0 pos", "'m' device_name", "timestamp_seconds(id * 3600) message_date", "timestamp_seconds(id * 3600) timestamp", "0.02D volume_m3"
+    )
+    parts, _ = ordered.flow_pieces(rows, ["device_name"], UPLINK_TIES)
+    assert max(r["count"] for r in parts.groupBy("__series", "__part").count().collect()) <= 64
+    (period,) = ordered.flow_period_summaries(rows, ["device_name"], UPLINK_TIES).collect()
+    assert period.duration_hours == 1000 and period.period_id == 1
+    assert ordered.flow_period_members(rows, ["device_name"], UPLINK_TIES).count() == 1000
