@@ -84,3 +84,10 @@ def test_stored_models_score_later_readings(spark, tmp_path):
     own = {(r.device_name, r.i): r.anomaly_score for r in forest.isolation_scores(training).collect()}
     again = {(r.device_name, r.i): r.anomaly_score for r in forest.score_with_models(training, models).collect()}
     assert own == again and len(own) == 336
+
+
+def test_fits_of_small_series_are_spread_over_all_tasks(spark):
+    # Volumes are made up for the test.
+    df = spark.createDataFrame([r for k in range(40) for r in week(f"m{k}", [0.01 * i for i in range(12)])], SCHEMA)
+    tasks = isolation_scores(df).select("device_name").distinct().count(), forest._weighted_points(df, ["device_name"]).rdd.getNumPartitions()
+    assert tasks == (40, int(spark.conf.get("spark.sql.shuffle.partitions")))
