@@ -86,6 +86,18 @@ def test_stored_models_score_later_readings(spark, tmp_path):
     assert own == again and len(own) == 336
 
 
+def test_stored_models_come_in_small_rows_and_score_as_fitted(spark):
+    # Volumes are random, made up for the test.
+    rng = np.random.default_rng(8)
+    df = spark.createDataFrame(week("m1", np.round(rng.exponential(0.01, 300), 3)) + week(None, np.round(rng.exponential(0.02, 40), 3)), SCHEMA)
+    models = forest.fit_models(df)
+    rows = models.select("device_name", F.size("feature").alias("nodes")).collect()
+    assert len(rows) > 10 and max(r.nodes for r in rows) <= forest.NODES_A_ROW
+    shown = ["device_name", "uplink_id", "anomaly_score", "is_anomaly"]
+    scored, fitted = forest.score_with_models(df, models).select(*shown), isolation_scores(df).select(*shown)
+    assert scored.count() == 340 and sorted(map(repr, scored.collect())) == sorted(map(repr, fitted.collect()))
+
+
 def test_fits_of_small_series_are_spread_over_all_tasks(spark):
     # Volumes are made up for the test.
     df = spark.createDataFrame([r for k in range(40) for r in week(f"m{k}", [0.01 * i for i in range(12)])], SCHEMA)
