@@ -178,3 +178,8 @@ def test_long_series_are_windowed_in_bounded_parts(spark, monkeypatch):
     (period,) = ordered.flow_period_summaries(rows, ["device_name"], UPLINK_TIES).collect()
     assert period.duration_hours == 1000 and period.period_id == 1
     assert ordered.flow_period_members(rows, ["device_name"], UPLINK_TIES).count() == 1000
+
+
+def test_flow_pieces_are_found_without_shuffling_sorted_readings_again(spark):
+    rows, _ = ordered.flow_pieces(spark.createDataFrame(random_readings(4), SCHEMA), K, UPLINK_TIES)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
