@@ -4,10 +4,13 @@ Every word belongs to a class. A text's probability is that of each word's class
 before it, times that of the word within its class. The exchange algorithm finds the classes: it
 moves one word after another to the class that makes the training texts likeliest.
 
-Words that make up a ten-thousandth of the training tokens are exchanged one by one; all rarer and
-all unknown words are exchanged together with those that end alike, so that every word has a class.
-Counts of words that make up a millionth are sent to all tasks, at most a million of them; the
-counts of rarer words, however many, meet the documents in a join.
+Words that make up a ten-thousandth of the training tokens are exchanged one after another, while
+all rarer ones move together with those that end alike. Then each rarer word is moved by itself to
+the class that suits its own neighbours best; tasks do this for all of them at once. Words that the
+training texts don't hold have the class of those that end alike.
+
+Counts and classes of words that make up a millionth are sent to all tasks, at most a million of
+them; those of rarer words, however many, meet the documents in a join.
 """
 
 from __future__ import annotations
@@ -17,10 +20,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.tables import saved
+from meterflow.llm.tables import partitions, saved
 from meterflow.llm.words import SPACE, hash_words, mix, slices, text_bytes
 from meterflow.session import share_package
 
@@ -28,7 +32,7 @@ END = 0
 """Stands for the end of a text, which counts as a token."""
 ENDINGS = 256
 ALONE, KNOWN = 10_000, 1_000_000
-"""Words with at least this fraction of all tokens are exchanged alone, and have their counts sent to all tasks."""
+"""Words with at least this fraction of all tokens are exchanged one after another, and are known to all tasks."""
 SMOOTHING = 0.1
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -69,9 +73,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Lexicon:
-    """Frequent words, sorted by hash, with their counts; and which of them are exchanged alone.
+    """Frequent words, sorted by hash, with their counts; and which of them are items of their own.
 
-    Items are what the exchange moves: 0 the end of a text, then the ending groups, then words.
+    Items have a class: 0 is the end of a text, then come the ending groups, then words.
     """
 
     words: np.ndarray
@@ -151,6 +155,124 @@ def exchange(after: np.ndarray, before: np.ndarray, alone: np.ndarray, classes:
     return classes
 
 
+def _contexts(lexicon: Callable[[], Lexicon], classes: np.ndarray, many: int):
+    """Where the words without an item of their own occur: the classes before and after them, as one number each time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            hashes, groups, _ = tokens(part.column("text"))
+            item, _ = lexicon().look_up(hashes, groups)
+            group = classes[item]
+            context = np.concatenate([[0], group[:-1]]) * many + np.append(group[1:], 0)
+            rest = np.flatnonzero((item > 0) & (item <= ENDINGS))
+            rest = rest[np.argsort(hashes[rest], kind="stable")]
+            word = hashes[rest]
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
+            bounds = pa.array(np.append(first, len(word)).astype(np.int32))
+            lists = pa.ListArray.from_arrays(bounds, pa.array(context[rest].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(group[rest][first].astype(np.int32)), lists], ["word", "class", "contexts"])
+
+    return run
+
+
+def best_classes(table: np.ndarray, word: np.ndarray, before: np.ndarray, after: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The class that suits each word best while all others keep theirs.
+
+    ``table`` counts the pairs of classes. Each occurrence has its ``word``, an index into the present
+    ``classes`` in ascending order, and the classes before and after it. Every word occurs.
+    """
+    many, place = len(table), np.arange(len(classes))
+    size = np.bincount(word)
+    gain = np.zeros((len(classes), many))
+    for neighbour, counts in ((after, table), (before, table.T)):
+        pairs, times = np.unique(word * many + neighbour, return_counts=True)
+        of, near = np.divmod(pairs, many)
+        # few different counts occur, so that each is worked out once for all classes
+        kinds, kind = np.unique(times * many + near, return_inverse=True)
+        there = counts[:, kinds % many].T
+        added = (_entropy(there + (kinds // many)[:, None]) - _entropy(there))[kind]
+        own = classes[of]  # whose counts already hold the word
+        added[np.arange(len(of)), own] = _entropy(counts[own, near]) - _entropy(counts[own, near] - times)
+        sizes = counts.sum(1)
+        grown = _entropy(sizes + size[:, None]) - _entropy(sizes)
+        grown[place, classes] = _entropy(sizes[classes]) - _entropy(sizes[classes] - size)
+        gain += np.add.reduceat(added, np.searchsorted(of, place)) - grown
+    gain[:, 0] = -np.inf
+    return gain.argmax(1)
+
+
+def _whole_words(batches: Iterator[pa.RecordBatch], most: int = 1000) -> Iterator[pa.Table]:
+    """Rows that are sorted by word, in pieces of about ``most`` rows that cut no word in two."""
+    held: list[pa.RecordBatch] = []
+    for whole in batches:
+        for at in range(0, len(whole), most):
+            batch = whole.slice(at, most)
+            word = batch.column("word").to_numpy()
+            last = int(np.searchsorted(word, word[-1]))
+            if last:
+                yield pa.Table.from_batches([*held, batch.slice(0, last)])
+                held = []
+            elif held and held[-1].column("word")[0].as_py() != word[0]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _move_words(table: Callable[[], np.ndarray]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_words(batches):
+            words, first, row_word = np.unique(rows.column("word").to_numpy(), return_index=True, return_inverse=True)
+            contexts = rows.column("contexts").combine_chunks()
+            word = np.repeat(row_word, pc.list_value_length(contexts).to_numpy())
+            before, after = np.divmod(contexts.flatten().to_numpy().astype(np.int64), len(table()))
+            moved = best_classes(table(), word, before, after, rows.column("class").to_numpy()[first])
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.bincount(word)), pa.array(moved.astype(np.int32))], ["word", "n", "class"])
+
+    return run
+
+
+def _count_class_pairs(lexicon: Callable[[], Lexicon], classes: Callable[[], np.ndarray], many: int):
+    """How often classes follow each other. A class is -1 where it must be looked up: that of word ``a``, and then of ``b``."""
+
+    def rows(a, b, before, after, n) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([a, b, *(pa.array(x.astype(np.int32)) for x in (before, after)), pa.array(n)], ["a", "b", "before", "after", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(many * many, np.int64)
+        for part in slices(batches):
+            hashes, groups, _ = tokens(part.column("text"))
+            item, count = lexicon().look_up(hashes, groups)
+            after = np.where(count > 0, classes()[item], -1)
+            before, word_before = np.concatenate([[0], after[:-1]]), np.concatenate([[END], hashes[:-1]])
+            table += np.bincount((before * many + after)[(before >= 0) & (after >= 0)], minlength=many * many)
+            rare = np.flatnonzero((before < 0) | (after < 0))
+            before, after = before[rare], after[rare]
+            a = pa.array(np.where(before < 0, word_before[rare], hashes[rare]))
+            b = pa.array(hashes[rare], mask=(before >= 0) | (after >= 0))
+            yield rows(a, b, before, after, np.ones(len(rare), np.int64))
+        found = np.flatnonzero(table)
+        none = pa.nulls(len(found), pa.int64())
+        yield rows(none, none, found // many, found % many, table[found])
+
+    return run
+
+
+def _class_table(counted: DataFrame, rare: DataFrame, many: int) -> np.ndarray:
+    """The counts of ``_count_class_pairs`` by class before and class, with the classes of rare words."""
+    before, after, found = F.col("before"), F.col("after"), F.col("class")
+    for word in "ab":
+        known = counted.join(rare.select(F.col("word").alias(word), "class"), word, "left").select(
+            "b", F.when(before < 0, found).otherwise(before).alias("before"), F.when((before >= 0) & (after < 0), found).otherwise(after).alias("after"), "n"
+        )
+        counted = known.groupBy("b", "before", "after").agg(F.sum("n").alias("n"))
+    table = np.zeros((many, many))
+    sums = counted.groupBy("before", "after").agg(F.sum("n").alias("n")).toArrow()
+    table[sums.column("before").to_numpy(), sums.column("after").to_numpy()] = sums.column("n").to_numpy()
+    return table
+
+
 def _neighbours(pairs: DataFrame, classes: np.ndarray, many: int) -> tuple[np.ndarray, np.ndarray]:
     """How often each item has a neighbour of each class after and before it: a table no larger than items by classes."""
     spark = pairs.sparkSession
@@ -177,7 +299,7 @@ class ClassModel:
     train_tokens: int
     distinct: int
     vocabulary: DataFrame
-    """Every training word's count: ``word``, ``n``."""
+    """Count and class of each training word that isn't exchanged before the others: ``word``, ``n``, ``class``."""
 
 
 def fit_class_model(documents: DataFrame, classes: int = 64, rounds: int = 4, text_column: str = "text") -> ClassModel:
@@ -214,30 +336,47 @@ def fit_class_model(documents: DataFrame, classes: int = 64, rounds: int = 4, te
         if not last:
             current = exchange(after, before, with_itself, current)
 
-    rest = vocabulary.where((F.col("n") < total / ALONE) & (F.col("word") != END)).groupBy("ending").agg(F.sum("n").alias("n"), F.count("n").alias("words")).collect()
+    start = spark.sparkContext.broadcast(best_table)
+    contexts = texts.mapInArrow(_contexts(lambda: shared.value, best, classes), "word long, class int, contexts array<int>")
+    in_order = contexts.repartition(partitions(spark), "word").sortWithinPartitions("word")
+    rest = saved(in_order.mapInArrow(_move_words(lambda: start.value), "word long, n long, class int"))
+
+    # from here on every frequent word is an item
+    own_classes = best[np.maximum(own, 0)]
+    moved = rest.where(F.col("n") >= total / KNOWN).select("word", "class").toArrow()
+    own_classes[np.searchsorted(words, moved.column("word").to_numpy())] = moved.column("class").to_numpy()
+    lexicon = Lexicon(words, counts, np.where(words == END, 0, np.arange(len(words)) + 1 + ENDINGS))
+    best = np.concatenate([best[: 1 + ENDINGS], own_classes])
+    frequent_words = spark.sparkContext.broadcast((lexicon, best))
+    counted = texts.mapInArrow(
+        _count_class_pairs(lambda: frequent_words.value[0], lambda: frequent_words.value[1], classes), "a long, b long, before int, after int, n long"
+    )
+    table = _class_table(counted, rest, classes)
+
     tokens_in, words_in = np.zeros(classes), np.zeros(classes)
-    np.add.at(tokens_in, best[own[own >= 0]], counts[own >= 0])
-    np.add.at(words_in, best[own[own >= 0]], 1)
-    for r in rest:  # one row for each ending group
-        tokens_in[best[r.ending + 1]] += r.n
-        words_in[best[r.ending + 1]] += r.words
-    transitions = np.log10((best_table + SMOOTHING) / (best_table.sum(1, keepdims=True) + SMOOTHING * classes))
+    np.add.at(tokens_in, own_classes[own >= 0], counts[own >= 0])
+    np.add.at(words_in, own_classes[own >= 0], 1)
+    for r in rest.groupBy("class").agg(F.sum("n").alias("n"), F.count("n").alias("words")).collect():  # one row for each class
+        tokens_in[r["class"]] += r.n
+        words_in[r["class"]] += r.words
+    transitions = np.log10((table + SMOOTHING) / (table.sum(1, keepdims=True) + SMOOTHING * classes))
     totals = np.log10(tokens_in + SMOOTHING * (words_in + 1))
-    return ClassModel(lexicon, best, transitions, totals, int(total), int(distinct), vocabulary.select("word", "n"))
+    return ClassModel(lexicon, best, transitions, totals, int(total), int(distinct), rest)
 
 
 def _score_known(model: Callable[[], tuple]):
-    """Each text's tokens, those with frequent words, and what the model says of all but rare words' counts."""
+    """Each text's tokens, those with frequent words, and what the model says of these where they follow each other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             lexicon, classes, transitions, totals = model()
             hashes, groups, bounds = tokens(part.column("text"))
             item, count = lexicon.look_up(hashes, groups)
-            group = classes[item]
-            chain = transitions[np.concatenate([[0], group[:-1]]), group] - totals[group]
-            counted = np.where(count > 0, np.log10(count + SMOOTHING), 0.0)
-            sums = [np.add.reduceat(x, bounds[:-1]) for x in ((count > 0).astype(np.int64), counted, chain)]
+            group, known = classes[item], count > 0
+            follows = known & np.append(True, known[:-1])
+            chain = np.where(follows, transitions[np.concatenate([[0], group[:-1]]), group], 0.0) - np.where(known, totals[group], 0.0)
+            counted = np.where(known, np.log10(count + SMOOTHING), 0.0)
+            sums = [np.add.reduceat(x, bounds[:-1]) for x in (known.astype(np.int64), counted, chain)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), part.column("key"), pa.array(np.diff(bounds)), *map(pa.array, sums)],
                 ["id", "key", "n_tokens", "n_known", "counted", "chain"],
@@ -246,20 +385,46 @@ def _score_known(model: Callable[[], tuple]):
     return run
 
 
-def _rare_words(lexicon: Callable[[], Lexicon]):
+def _rare_words(model: Callable[[], tuple]):
+    """Every occurrence of a rare word: its place in the text, the class of those that end alike, and its neighbours' classes, -1 for rare ones."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
+            lexicon, classes = model()
             hashes, groups, bounds = tokens(part.column("text"))
-            _, count = lexicon().look_up(hashes, groups)
+            item, count = lexicon.look_up(hashes, groups)
+            group = np.where(count > 0, classes[item], -1)
             rare = np.flatnonzero(count == 0)
-            text, words = np.searchsorted(bounds, rare, "right") - 1, hashes[rare]
-            order = np.lexsort((words, text))
-            text, words = text[order], words[order]
-            new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (words[1:] != words[:-1])])[: len(text)])
-            n = np.diff(np.append(new, len(text))).astype(np.int32)
-            rows = pa.array(text[new])
+            text = np.searchsorted(bounds, rare, "right") - 1
+            # ends surround all texts, and are rare themselves where nothing was learnt
+            numbers = rare - bounds[text], classes[item[rare]], np.append(0, group)[rare], np.append(group, 0)[rare + 1]
+            rows = pa.array(text)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(rows), part.column("key").take(rows), pa.array(hashes[rare]), *(pa.array(x.astype(np.int32)) for x in numbers)],
+                ["id", "key", "word", "at", "alike", "before", "after"],
+            )
+
+    return run
+
+
+def _add_rare_words(numbers: Callable[[], tuple]):
+    """Each text's sums with those of its rare words, which may be listed once for every copy of the text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            transitions, totals = numbers()
+            lists = batch.column("rare")
+            text = np.repeat(np.arange(len(batch)), pc.list_value_length(lists).to_numpy())
+            at, group, before, after, n = (x.to_numpy() for x in lists.flatten().flatten())
+            order = np.lexsort((at, text))
+            new = np.append(True, (np.diff(text[order]) != 0) | (np.diff(at[order]) != 0))[: len(order)]
+            text, group, before, after, n = (x[order[new]] for x in (text, group, before, after, n))
+            before = np.where(before < 0, np.append(0, group)[: len(group)], before)
+            chain = transitions[before, group] - totals[group] + np.where(after < 0, 0.0, transitions[group, after])
+            sums = [np.bincount(text, x, len(batch)) for x in (n > 0, np.log10(n + SMOOTHING), chain)]
+            known, counted, links = (pa.array(batch.column(c).to_numpy() + x) for c, x in zip(("n_known", "counted", "chain"), sums))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(rows), part.column("key").take(rows), pa.array(words[new]), pa.array(n)], ["id", "key", "word", "n"]
+                [*(batch.column(c) for c in ("id", "copies", "n_tokens")), known.cast(pa.int64()), counted, links], ["id", "copies", "n_tokens", "n_known", "counted", "chain"]
             )
 
     return run
@@ -277,28 +442,24 @@ def score_texts(documents: DataFrame, model: ClassModel, id_column: str = "doc_i
     share_package(spark)
     text = F.col(text_column)
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.hash(text).alias("key"), text.alias("text"))
-    lexicon = spark.sparkContext.broadcast(model.lexicon)
-    numbers = spark.sparkContext.broadcast((model.classes, model.transitions, model.totals))
+    lexicon = spark.sparkContext.broadcast((model.lexicon, model.classes))
+    numbers = spark.sparkContext.broadcast((model.transitions, model.totals))
     known = rows.mapInArrow(
-        _score_known(lambda: (lexicon.value, *numbers.value)), "id long, key int, n_tokens long, n_known long, counted double, chain double"
+        _score_known(lambda: (*lexicon.value, *numbers.value)), "id long, key int, n_tokens long, n_known long, counted double, chain double"
     )
-    rare = rows.mapInArrow(_rare_words(lambda: lexicon.value), "id long, key int, word long, n int")
-    smoothed = F.log10(F.coalesce(F.col("c"), F.lit(0)) + SMOOTHING)
-    looked_up = rare.join(model.vocabulary.select("word", F.col("n").alias("c")), "word", "left").groupBy("id", "key").agg(
-        F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("rare_known"), F.sum(F.col("n") * smoothed).alias("rare_counted")
+    rare = rows.mapInArrow(_rare_words(lambda: lexicon.value), "id long, key int, word long, at int, alike int, before int, after int")
+    looked_up = rare.join(model.vocabulary, "word", "left").select(
+        "id", "key", F.struct("at", F.coalesce("class", "alike").alias("class"), "before", "after", F.coalesce("n", F.lit(0)).alias("n")).alias("rare")
     )
     # rows that repeat a document meet in one group: they have equal values, and the words of all of them
-    both = known.unionByName(looked_up, allowMissingColumns=True).groupBy("id", "key").agg(
-        F.count("n_tokens").alias("copies"),
-        *(F.max(c).alias(c) for c in ("n_tokens", "n_known", "counted", "chain")),
-        F.coalesce(F.sum("rare_known"), F.lit(0)).alias("rare_known"), F.coalesce(F.sum("rare_counted"), F.lit(0.0)).alias("rare_counted"),
+    together = known.unionByName(looked_up, allowMissingColumns=True).repartition(partitions(spark), "id", "key")
+    both = together.groupBy("id", "key").agg(
+        F.count("n_tokens").alias("copies"), *(F.max(c).alias(c) for c in ("n_tokens", "n_known", "counted", "chain")), F.collect_list("rare").alias("rare")
     )
-    counted = F.col("counted") + F.col("rare_counted") / F.col("copies")
+    scored = both.mapInArrow(_add_rare_words(lambda: numbers.value), "id long, copies long, n_tokens long, n_known long, counted double, chain double")
     total = float(np.log10(model.train_tokens + SMOOTHING * (model.distinct + 1)))
-    return both.select(
-        F.col("id").alias(id_column), "n_tokens",
-        (F.col("n_known") + F.col("rare_known") / F.col("copies")).cast("long").alias("n_known"),
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        (counted - F.col("n_tokens") * total).alias("base_score"), (counted + F.col("chain")).alias("score"),
+    return scored.select(
+        F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        (F.col("counted") - F.col("n_tokens") * total).alias("base_score"), (F.col("counted") + F.col("chain")).alias("score"),
         F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy"),
     ).drop("copy")

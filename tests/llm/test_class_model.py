@@ -64,6 +64,42 @@ def test_probabilities_add_up(spark):
     assert np.allclose(inside, 10**model.totals)
 
 
+def test_every_word_has_its_own_class(spark, known_share, monkeypatch):
+    """Rare words that end alike part by their neighbours, and scores follow the classes of all words."""
+    monkeypatch.setattr(cm, "ALONE", 300)
+    draw = random.Random(5)
+    train = sentences(draw, 600)
+    # made-up rare words, which stand where names stand or where things stand
+    train += [f"odd{k}zz verb{draw.randrange(30)} thing{draw.randrange(30)}" for k in range(12) for _ in range(8)]
+    train += [f"name{draw.randrange(30)} verb{draw.randrange(30)} even{k}zz" for k in range(12) for _ in range(8)]
+    model = cm.fit_class_model(spark.createDataFrame([(t,) for t in train], "text string").repartition(3), classes=8)
+
+    known = {r.word: (r["class"], r.n) for r in model.vocabulary.collect()}
+    known |= {w: (model.classes[i], n) for w, i, n in zip(model.lexicon.words, model.lexicon.items, model.lexicon.counts)}
+    numbers = {w: h for t in [*train, "new1 new2"] for w, h in zip(words(t), cm.tokens(cm.pa.array([t]))[0])}
+    kinds = [{known[numbers[f"{kind}{k}zz"]][0] for k in range(12)} for kind in ("odd", "even")]
+    assert not kinds[0] & kinds[1]
+
+    def classes_of(text):
+        hashes, groups, _ = cm.tokens(cm.pa.array([text]))
+        return [known.get(h, (model.classes[g + 1], 0)) for h, g in zip(hashes, groups)]
+
+    table = np.zeros((8, 8))
+    for text in train:
+        row = [0, *(c for c, _ in classes_of(text))]
+        np.add.at(table, (row[:-1], row[1:]), 1)
+    assert np.allclose(model.transitions, np.log10((table + 0.1) / (table.sum(1, keepdims=True) + 0.8)))
+    texts = ["odd1zz odd2zz even3zz name1", "name1 new1 new2 even1zz even1zz", "", *train[:20]]
+    frame = spark.createDataFrame(list(enumerate(texts)) + [(0, texts[0])], "doc_id long, text string")
+    got = sorted((r.doc_id, r.score) for r in cm.score_texts(frame, model).collect())
+    expected = []
+    for text in [texts[0], *texts]:
+        found = classes_of(text)
+        row = [0, *(c for c, _ in found)]
+        expected.append(sum(model.transitions[p, c] - model.totals[c] + math.log10(n + 0.1) for p, (c, n) in zip(row, found)))
+    assert np.allclose([score for _, score in got], expected)
+
+
 def test_exchange_raises_likelihood():
     draw = np.random.default_rng(1)
     counts = draw.integers(0, 9, (40, 40)) + 50 * (np.add.outer(np.arange(40), np.arange(40)) % 5 == 0)
