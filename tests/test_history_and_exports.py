@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import risk
 from meterflow.plans import exports, windows
+from meterflow.sources import tables
 from tests.frames import assert_same_rows
 from tests.test_day_summaries import readings
 
@@ -52,3 +53,12 @@ def test_uplinks_arrive_through_csv(spark, tmp_path):
     got = sorted(tuple(r) for r in exports.uplink_csv_export(spark, str(tmp_path)).collect())
     texts = ['{"%s",NULL,"x\\"y\\\\z","%s"}' % (hour, hour), "{}", None, '{"NULL","","a,b","1\r\n2"}']
     assert got == [(*row[:3], text, n) for row, text, n in zip(rows, texts, [2, 0, 0, 0], strict=True)]
+
+
+def test_csv_files_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "CSV_FILE_ROWS", 10)
+    tables.write_csv(spark.range(95).coalesce(1), f"{tmp_path}/rows")
+    rows = tables.read_csv(spark, f"{tmp_path}/rows", "id long")
+    files = rows.groupBy(F.input_file_name()).count().collect()
+    assert len(files) == 10 and max(r["count"] for r in files) == 10
+    assert sorted(r.id for r in rows.collect()) == list(range(95))
