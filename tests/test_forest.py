@@ -46,6 +46,16 @@ def test_weighted_quantile_matches_repeated_values():
     assert abs(weighted_quantile(values, weight.astype(float), 0.1) - np.quantile(expanded, 0.1)) < 1e-12
 
 
+def test_a_fit_scores_its_points_once(monkeypatch):
+    calls = []
+    follow = forest.mean_path_length
+    monkeypatch.setattr(forest, "mean_path_length", lambda *args: calls.append(1) or follow(*args))
+    values, weight = np.random.default_rng(4).normal(size=(60, 3)), np.arange(60) % 3 + 1.0
+    model, scores = forest.fit_model(values, weight, np.random.default_rng(1), 20, 32, 0.1)
+    assert len(calls) == 1
+    assert np.array_equal(scores, forest.model_scores(model, values))
+
+
 def test_scores_flag_a_tenth_and_ignore_layout(spark):
     # Volumes are random, made up for the test; one planted burst.
     rng = np.random.default_rng(5)
