@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow import UPLINK_TIES
 from meterflow.operators import ordered
@@ -183,3 +184,26 @@ def test_long_series_are_windowed_in_bounded_parts(spark, monkeypatch):
 def test_flow_pieces_are_found_without_shuffling_sorted_readings_again(spark):
     rows, _ = ordered.flow_pieces(spark.createDataFrame(random_readings(4), SCHEMA), K, UPLINK_TIES)
     assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_flow_totals_store_no_more_than_the_pieces(spark):
+    readings = spark.createDataFrame(random_readings(4), SCHEMA)
+    rows, pieces = ordered.flow_pieces(readings, K, UPLINK_TIES, keep=["__series"], returned="none")
+    assert rows.count() == pieces.count() < readings.count()
+
+
+def test_flow_members_carry_only_the_columns_asked_for(spark):
+    readings = spark.createDataFrame(random_readings(4), SCHEMA)
+    members = ordered.flow_period_members(readings, K, UPLINK_TIES, columns=["pos", "device_name"])
+    whole = ordered.flow_period_members(readings, K, UPLINK_TIES).select("pos", "device_name", "period_id")
+    assert members.columns == whole.columns and sorted(members.collect(), key=str) == sorted(whole.collect(), key=str)
+
+
+def test_runs_of_short_series_are_numbered_after_one_shuffle(spark):
+    readings = spark.createDataFrame(random_readings(5), SCHEMA)
+    runs = [
+        ordered.flow_pieces(readings, K, UPLINK_TIES, short_series=short)[1].groupBy("__series", "__run").agg(F.sum("__n").alias("n"))
+        for short in (True, False)
+    ]
+    assert runs[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(runs[0].collect(), key=str) == sorted(runs[1].collect(), key=str)
