@@ -27,7 +27,7 @@ def water_balance(readings: DataFrame) -> DataFrame:
     An hour that a meter reported several times counts once, with its largest volume.
     """
     hour = [*K, "date", "timestamp"]
-    flowing = flow_period_members(readings, K, UPLINK_TIES).select(*hour, "volume_m3", F.lit(True).alias("leaks"))
+    flowing = flow_period_members(readings, K, UPLINK_TIES, columns=[*hour, "volume_m3"]).drop("period_id").withColumn("leaks", F.lit(True))
     hours = (
         readings.select(*hour, "volume_m3", F.lit(False).alias("leaks"))
         .union(flowing)
